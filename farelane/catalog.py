@@ -301,3 +301,57 @@ def partition_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_borough_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per pickup borough straight from the Parquet tables (no file job)."""
     return zoned_plans.revenue_by_borough(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+# ---- zone-flow graph ------------------------------------------------------------------
+
+
+def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.graphs import zone_flow_pagerank as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+def zone_flow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.graphs import zone_flow_components as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+def hops_from_hot_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.graphs import hops_from_hot_zone as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+# ---- fitted models --------------------------------------------------------------------
+
+
+def fare_per_mile_fit_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.models import fare_per_mile_fit_by_vendor as run
+
+    return run(zoned_trips(spark, tables_dir))
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.models import trip_duration_model as run
+
+    return run(zoned_trips(spark, tables_dir))
+
+
+def tip_given_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.models import tip_given_classifier as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+def zone_hour_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.models import zone_hour_demand_forecast as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.models import pickup_hotspot_clusters as run
+
+    return run(geo_plans.valid_pickups(geo_trips(spark, tables_dir)))

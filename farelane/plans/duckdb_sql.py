@@ -474,7 +474,17 @@ SELECT vendor_id, distance_km, duration_minutes, pickup_time, dropoff_time FROM
 ) WHERE n = 1
 """
 
+FARE_PER_MILE_FIT_BY_VENDOR = """
+SELECT VendorID AS vendor_id, count(*) AS n,
+       regr_intercept(fare_amount, trip_distance) AS intercept, regr_slope(fare_amount, trip_distance) AS slope,
+       CASE WHEN min(fare_amount) < max(fare_amount) THEN regr_r2(fare_amount, trip_distance) END AS r2
+FROM zoned_trips
+WHERE trip_distance > 0 AND fare_amount > 0 AND RatecodeID = 1
+GROUP BY 1 HAVING min(trip_distance) < max(trip_distance)
+"""
+
 STATEMENTS: dict[str, str] = {
+    "fare_per_mile_fit_by_vendor": FARE_PER_MILE_FIT_BY_VENDOR,
     "trip_metrics": TRIP_METRICS,
     "longest_trip_per_vendor": LONGEST_TRIP_PER_VENDOR,
     "longest_trips_top3_per_vendor": LONGEST_TRIPS_TOP3_PER_VENDOR,
