@@ -41,3 +41,23 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     """(end - start) in hours as a double, wall clock."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return micros / F.lit(3_600_000_000.0)
+
+
+# The epoch as a wall-clock timestamp.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A wall-clock timestamp_ntz as the instant with the same reading in UTC (a ``timestamp``).
+
+    Event-time watermarks need ``timestamp`` columns; this conversion does
+    not depend on the session time zone, so it never shifts across clock
+    changes.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """The inverse of ``wall_clock_instant``: a ``timestamp`` read in UTC, as timestamp_ntz."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
