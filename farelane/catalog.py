@@ -355,3 +355,15 @@ def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from farelane.plans.models import pickup_hotspot_clusters as run
 
     return run(geo_plans.valid_pickups(geo_trips(spark, tables_dir)))
+
+
+def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delivery batches merged into a trip-keyed target (two bounded runs), read back."""
+    from farelane.operators.merge import incremental_merge, read_target
+
+    base = results_base(spark, "incremental_trip_merge")
+    target, log = f"{base}/target", f"{base}/log"
+    trips = zoned_trips(spark, tables_dir)
+    incremental_merge(spark, trips, target, log, stop_after=10)
+    incremental_merge(spark, trips, target, log)
+    return read_target(spark, target)
