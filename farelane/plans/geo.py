@@ -154,6 +154,24 @@ def hourly_pickup_centroid(geo: DataFrame, keep_unknown_hour: bool = False) -> D
     return out.orderBy(F.col("hour").asc_nulls_first())
 
 
+def hourly_pickup_centroid_udf(geo: DataFrame) -> DataFrame:
+    """``hourly_pickup_centroid`` written with the Python row checks (pandas UDFs).
+
+    Same result; slower, because rows cross to Python workers and the filter
+    cannot reach the scan. Kept for parity with UDF-based code.
+    """
+    from farelane.functions.udfs import extract_hour, is_valid_coord
+
+    kept = geo.where(is_valid_coord("pickup_longitude", "pickup_latitude"))
+    hours = kept.select(
+        extract_hour("tpep_pickup_datetime").alias("hour"),
+        parse_number("pickup_longitude").alias("lon"),
+        parse_number("pickup_latitude").alias("lat"),
+    ).where(F.col("hour").isNotNull())
+    out = hours.groupBy("hour").agg(F.avg("lon").alias("avg_lon"), F.avg("lat").alias("avg_lat"))
+    return out.orderBy("hour")
+
+
 def pickup_centroid_by_vendor_hour(geo: DataFrame) -> DataFrame:
     """Trips and mean pickup position per vendor and pickup hour of day."""
     p = _parsed_core(geo).where(_nonzero("pu_lon", "pu_lat") & F.col("pickup_time").isNotNull())
