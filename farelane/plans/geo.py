@@ -9,7 +9,7 @@ grouped questions) one small shuffle of partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import grid_cell, haversine_km, in_coord_range
@@ -212,14 +212,13 @@ def implausible_speed_trips(geo: DataFrame, limit_kmh: float = SPEED_LIMIT_KMH)
 def distance_histogram(geo: DataFrame, last_band: int = HISTOGRAM_LAST_BAND) -> DataFrame:
     """Valid trips per whole-kilometre band, ``last_band`` and beyond in one band.
 
-    The share's denominator is a scalar subquery over the same valid rows, so
-    no window without a partition (one task) is needed.
+    The share's denominator is the sum over the aggregated bands (at most
+    ``last_band + 1`` rows), so the trips are scanned once.
     """
     m = trip_metrics(geo)
     banded = m.select(F.least(F.floor("distance_km"), F.lit(last_band)).cast("int").alias("band"))
-    total = m.select(F.count(F.lit(1))).scalar()
     out = banded.groupBy("band").agg(F.count(F.lit(1)).alias("trips"))
-    return out.withColumn("share", F.col("trips") / total).orderBy("band")
+    return out.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy())).orderBy("band")
 
 
 def pickup_grid_density(geo: DataFrame, cells_per_degree: int = 100) -> DataFrame:

@@ -5,9 +5,9 @@ producers did, so a quoted comma shifts the fields after it; validation then
 rejects most such lines. The header is the line with the lowest ``line_no``,
 and every line equal to it is dropped: concatenated files repeat it.
 
-Finding the header is a one-row aggregate (``min_by``) that Spark runs as a
-scalar subquery, so no line passes through the driver and the drop is a plain
-filter.
+Finding the header is a pair of scalar subqueries (the lowest ``line_no``,
+then the text of that line), so no line passes through the driver and the
+drop is a plain filter.
 """
 
 from __future__ import annotations
@@ -32,8 +32,14 @@ HEAD_LINES = 500
 
 
 def header_line(lines: DataFrame) -> Column:
-    """The text of the lowest-numbered line, as a scalar subquery Column."""
-    return lines.select(F.min_by("value", "line_no")).scalar()
+    """The text of the lowest-numbered line, as a scalar subquery Column.
+
+    The lowest number is found from the ``line_no`` column alone; the text is
+    then read through a filter on that number, which Parquet row-group
+    statistics turn into a read of the head of the file only.
+    """
+    first = lines.select(F.min("line_no")).scalar()
+    return lines.where(F.col("line_no") == first).select(F.first("value")).scalar()
 
 
 def drop_header_lines(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
@@ -96,8 +102,15 @@ def hourly_pickup_centroid_text(lines: DataFrame) -> DataFrame:
 
 
 def head_lines(lines: DataFrame, n: int = HEAD_LINES) -> DataFrame:
-    """The ``n`` lowest-numbered lines, taken before any validation (a top-n, not a sample)."""
-    return lines.orderBy("line_no").limit(n)
+    """The ``n`` lowest-numbered lines, taken before any validation (a top-n, not a sample).
+
+    The cut-off number comes from a top-n over ``line_no`` alone (each task
+    keeps n numbers); the lines are then selected by ``line_no <= cut-off``,
+    a filter the Parquet scan pushes down, so the text of the rest of the
+    file is never read. Line numbers are unique, so exactly n lines remain.
+    """
+    cutoff = lines.select("line_no").orderBy("line_no").limit(n).select(F.max("line_no")).scalar()
+    return lines.where(F.col("line_no") <= cutoff)
 
 
 def strict_trip_metrics(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:

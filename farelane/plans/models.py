@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.timeparts import duration_minutes, hour_of_day
-from farelane.operators.lookup import checked_broadcast, with_zone
+from farelane.operators.lookup import with_zone
 
 # Standard metered rate in RatecodeID.
 STANDARD_RATE = 1
@@ -47,36 +47,26 @@ def held_out(key: str = "trip_id", buckets: int = HOLDOUT_BUCKETS) -> Column:
 def fare_per_mile_fit_by_vendor(trips: DataFrame) -> DataFrame:
     """Ordinary least squares ``fare = intercept + slope * miles`` per vendor.
 
-    Standard-rate rows with positive miles and fare. Two passes for numerical
-    stability: per-vendor means, then centred sums of squares; both are
-    grouped aggregates with one row per vendor per task shuffled. Vendors
-    need two different distances; ``r2`` is NULL when all fares are equal.
+    Standard-rate rows with positive miles and fare. One grouped pass with
+    Spark's regression aggregates, which update means and co-moments online
+    (numerically stable, mergeable across tasks). Vendors need two different
+    distances; ``r2`` is NULL when all fares are equal.
     """
     t = trips.where(
         (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & (F.col("RatecodeID") == STANDARD_RATE)
-    ).select(F.col("VendorID").alias("vendor_id"), F.col("trip_distance").alias("x"), F.col("fare_amount").alias("y"))
-    means = t.groupBy(F.col("vendor_id").alias("_v")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("x").alias("mx"),
-        F.avg("y").alias("my"),
-        (F.min("x") < F.max("x")).alias("x_varies"),
-        (F.min("y") < F.max("y")).alias("y_varies"),
     )
-    centred = t.join(checked_broadcast(means), F.col("vendor_id").eqNullSafe(F.col("_v"))).select(
-        "vendor_id", "n", "mx", "my", "x_varies", "y_varies",
-        (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy"),
+    y, x = F.col("fare_amount"), F.col("trip_distance")
+    fit = t.groupBy(F.col("VendorID").alias("vendor_id")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_r2(y, x).alias("_r2"),
+        (F.min(x) < F.max(x)).alias("_x_varies"),
+        (F.min(y) < F.max(y)).alias("_y_varies"),
     )
-    sums = centred.groupBy("vendor_id", "n", "mx", "my", "x_varies", "y_varies").agg(
-        F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
-        F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
-        F.sum(F.col("dy") * F.col("dy")).alias("syy"),
+    return fit.where("_x_varies").select(
+        "vendor_id", "n", "intercept", "slope", F.when(F.col("_y_varies"), F.col("_r2")).alias("r2")
     )
-    fit = sums.where(F.col("x_varies")).withColumn("slope", F.col("sxy") / F.col("sxx"))
-    fit = fit.withColumn("intercept", F.col("my") - F.col("slope") * F.col("mx"))
-    # Residual sum of squares of the fitted line, from the centred sums.
-    sse = F.col("syy") - F.col("slope") * F.col("sxy")
-    r2 = F.when(F.col("y_varies"), F.lit(1.0) - sse / F.col("syy"))
-    return fit.select("vendor_id", "n", "intercept", "slope", r2.alias("r2"))
 
 
 def duration_training_rows(trips: DataFrame) -> DataFrame:
