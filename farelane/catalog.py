@@ -148,6 +148,10 @@ def parse_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_trip_head_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job (one text line per vendor) and returns the full-precision rows of the same input."""
+    jobs.longest_trip_head_sample_job(
+        spark, _path(tables_dir, "trip_lines"), results_base(spark, "longest_trip_head_sample"), fmt="parquet"
+    )
     return line_plans.longest_trip_head_sample(trip_lines(spark, tables_dir))
 
 
@@ -176,7 +180,12 @@ def night_trips_per_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_pair_flows_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zoned_plans.zone_pair_flows_top(zoned_trips(spark, tables_dir), zones(spark, tables_dir), 5)
+    """The five busiest pairs: job writing one CSV file, read back in order."""
+    folder = jobs.zone_pair_flows_top5_job(
+        spark, _path(tables_dir, "zoned_trips"), _path(tables_dir, "zones"), results_base(spark, "zone_pair_flows_top5")
+    )
+    back = _read_single_csv(spark, folder, "pickup_zone string, dropoff_zone string, total_trips bigint")
+    return back.orderBy(F.col("total_trips").desc(), "pickup_zone", "dropoff_zone")
 
 
 def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,6 +288,10 @@ def heavy_hitter_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zoned_plans.heavy_hitter_zone_pairs(zoned_trips(spark, tables_dir))
 
 
+def borough_duration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zoned_plans.borough_duration_matrix(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
 def sampled_revenue_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zoned_plans.sampled_revenue_by_borough(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
 

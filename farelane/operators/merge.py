@@ -41,8 +41,21 @@ def merged_batches(spark: SparkSession, log: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def arrival_date_range(keys: list[str]) -> Column:
+    """``received_at`` within the days ``keys`` span: a range filter the Parquet scan pushes down."""
+    start = F.lit(min(keys)).cast("timestamp_ntz")
+    end = F.timestamp_add("DAY", F.lit(1), F.lit(max(keys)).cast("timestamp_ntz"))
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+
+
 def merge_batches(
-    spark: SparkSession, keyed: DataFrame, keys: list[str], target: str, log: str, id_column: str = "trip_id"
+    spark: SparkSession,
+    keyed: DataFrame,
+    keys: list[str],
+    target: str,
+    log: str,
+    id_column: str = "trip_id",
+    prune: Column | None = None,
 ) -> None:
     """Merge the batches ``keys`` of ``keyed`` (rows carrying ``_batch_key``) and log them.
 
@@ -53,6 +66,8 @@ def merge_batches(
     identically.
     """
     rows = keyed.where(F.col("_batch_key").isin(keys))
+    if prune is not None:
+        rows = rows.where(prune)
     columns = [c for c in rows.columns if c != "_batch_key"]
     best = F.max_by(F.struct(*[F.col(c) for c in columns]), version_order())
     merged = rows.groupBy(F.col("_batch_key").alias(BATCH_COLUMN), id_column).agg(best.alias("_v"))
@@ -77,9 +92,10 @@ def incremental_merge(
 ) -> list[str]:
     """Merge every not-yet-merged batch of ``deliveries`` into ``target``, in key order.
 
-    Batches are the rows sharing ``batch_key`` (by default the arrival date).
-    The list of batch keys is one small distinct aggregate (one row per
-    batch). Pending batches are merged in key order, ``batches_per_job`` per
+    Batches are the rows sharing ``batch_key`` (by default the arrival date,
+    in which case each job also filters ``received_at`` to its days, so the
+    scan skips row groups of other days). The list of batch keys is one small
+    distinct aggregate (one row per batch). Pending batches are merged in key order, ``batches_per_job`` per
     Spark job; ``stop_after`` merges at most that many batches (a bounded
     run) and a later call resumes. Returns the keys merged by this call.
     """
@@ -91,7 +107,9 @@ def incremental_merge(
     if stop_after is not None:
         pending = pending[:stop_after]
     for i in range(0, len(pending), batches_per_job):
-        merge_batches(spark, keyed, pending[i : i + batches_per_job], target, log)
+        group = pending[i : i + batches_per_job]
+        prune = arrival_date_range(group) if batch_key is None else None
+        merge_batches(spark, keyed, group, target, log, prune=prune)
     return pending
 
 

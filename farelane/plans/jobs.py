@@ -96,6 +96,14 @@ def zone_pair_flows_job(
     return write_csv(result, per_run_folder(spark, out_base, "zone_pair_flows"), mode="errorifexists")
 
 
+def zone_pair_flows_top5_job(
+    spark: SparkSession, trips_path: str, zones_path: str, out_base: str, fmt: str = "parquet", k: int = 5
+) -> str:
+    """The ``k`` busiest directed zone-label pairs, written as one header CSV file."""
+    result = zoned_plans.zone_pair_flows_top(read_trips(spark, trips_path, fmt), read_zones(spark, zones_path, fmt), k)
+    return write_single_csv(result, per_run_folder(spark, out_base, f"zone_pair_flows_top{k}"), mode="errorifexists")
+
+
 def revenue_by_borough_job(spark: SparkSession, trips_csv: str, zones_csv: str, out_base: str) -> str:
     """Revenue per pickup borough from inferred CSVs, as one sorted CSV file; replaces the folder."""
     trips = read_trips(spark, trips_csv, "csv")

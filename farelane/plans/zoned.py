@@ -448,6 +448,24 @@ def heavy_hitter_zone_pairs(trips: DataFrame, min_share: float = 0.01) -> DataFr
     return counts.where(F.col("trips") >= total * F.lit(min_share)).orderBy(F.col("trips").desc())
 
 
+def borough_duration_matrix(trips: DataFrame, zones: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Trips and approximate median metered minutes for every (pickup borough, drop-off borough).
+
+    NULL labels are values of their own; unmatched ids drop the trip. The
+    median is a mergeable quantile summary per pair, aggregated partially in
+    each task.
+    """
+    t = with_both_zones(
+        trips.select("PULocationID", "DOLocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+        zones,
+        ["Borough"],
+    )
+    m = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    return t.groupBy(F.col("pu_borough").alias("pickup_borough"), F.col("do_borough").alias("dropoff_borough")).agg(
+        _count().alias("trips"), F.percentile_approx(m, 0.5, accuracy).alias("median_minutes")
+    )
+
+
 def sampled_revenue_by_borough(
     trips: DataFrame, zones: DataFrame, fraction: float = 0.1, seed: int = 7
 ) -> DataFrame:

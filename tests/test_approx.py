@@ -62,3 +62,10 @@ def test_heavy_hitters_are_complete(spark, sf001):
     for r in exact.where(F.col("count") >= 0.001 * n).collect():
         assert got[(r.PULocationID, r.DOLocationID)] == r["count"]
     assert all(c >= 0.0005 * n for c in got.values())
+
+
+def test_borough_duration_matrix_counts_are_exact(spark, sf0001):
+    trips, zones = catalog.zoned_trips(spark, sf0001), catalog.zones(spark, sf0001)
+    got = {(r.pickup_borough, r.dropoff_borough): r.trips for r in zoned_plans.borough_duration_matrix(trips, zones).collect()}
+    want = {(r.pickup_borough, r.dropoff_borough): r.trips for r in zoned_plans.borough_flow_matrix(trips, zones).collect()}
+    assert got == want

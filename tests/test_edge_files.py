@@ -167,3 +167,26 @@ def test_csv_and_parquet_inputs_agree(spark, edge):
     a = zoned_plans.same_borough_trips(trips, zones)
     b = zoned_plans.same_borough_trips(read_trips(spark, tp, "parquet"), read_zones(spark, zp, "parquet"))
     assert _rows(a) == _rows(b)
+
+
+def test_month_partitions_hold_their_rows_and_rewrite_alone(spark, sf0001, workdir):
+    from farelane import catalog
+
+    trips = catalog.zoned_trips(spark, sf0001)
+    out = os.path.join(workdir, "by_month")
+    jobs.partition_trips_by_month(trips, out)
+    months = sorted(d for d in os.listdir(out) if d.startswith("pickup_month="))
+    back = spark.read.parquet(out)
+    assert back.count() == trips.count()
+    for d in months:
+        m = d.split("=", 1)[1]
+        part = spark.read.parquet(os.path.join(out, d))
+        assert part.where(F.date_format("tpep_pickup_datetime", "yyyy-MM") != m).count() == 0
+    first = months[0].split("=", 1)[1]
+    one = trips.where(F.date_format("tpep_pickup_datetime", "yyyy-MM") == first).limit(1)
+    jobs.partition_trips_by_month(one, out)
+    again = spark.read.parquet(out)
+    assert again.where(F.col("pickup_month") == first).count() == 1
+    assert again.where(F.col("pickup_month") != first).count() == trips.where(
+        F.date_format("tpep_pickup_datetime", "yyyy-MM") != first
+    ).count()
