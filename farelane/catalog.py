@@ -325,6 +325,12 @@ def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
 
 
+def zone_flow_pagerank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.graphs import zone_flow_pagerank_by_month as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
 def zone_flow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from farelane.plans.graphs import zone_flow_components as run
 

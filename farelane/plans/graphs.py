@@ -8,6 +8,8 @@ squared) enters the iterations of ``farelane.operators.graph``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,13 @@ def zone_vertices(zones: DataFrame) -> DataFrame:
     return zones.select(F.col("LocationID").alias("id")).distinct()
 
 
-def zone_flow_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Directed ``src, dst, w``: rows per (pickup id, drop-off id), both ids zones, ids different."""
+def zone_flow_edges(trips: DataFrame, zones: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Directed ``groups, src, dst, w``: rows per (pickup id, drop-off id), both ids zones, ids different."""
     ids = known_zone_ids(zones)
-    t = trips.select("PULocationID", "DOLocationID").where(F.col("PULocationID") != F.col("DOLocationID"))
+    t = trips.select(*groups, "PULocationID", "DOLocationID").where(F.col("PULocationID") != F.col("DOLocationID"))
     t = t.join(ids, t["PULocationID"] == ids["_zone_id"], "left_semi")
     t = t.join(ids, t["DOLocationID"] == ids["_zone_id"], "left_semi")
-    return t.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+    return t.groupBy(*groups, F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
         F.count(F.lit(1)).alias("w")
     )
 
@@ -46,6 +48,30 @@ def zone_flow_pagerank(trips: DataFrame, zones: DataFrame, damping: float = DAMP
     return ranks.select(F.col("id").cast("int").alias("location_id"), "rank")
 
 
+def zone_flow_pagerank_by_month(trips: DataFrame, zones: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """PageRank of zones within each pickup month (``month, location_id, rank``).
+
+    ``month`` is the pickup month as ``yyyy-MM``; trips without a readable
+    pickup time belong to no month. Each month is its own graph over the
+    trip-count-weighted flows of that month, and its vertices are the zones
+    that month's flows touch, so ranks sum to 1 per month and a zone with no
+    flow in a month has no row for it. Comparing a zone's rank across months
+    shows how its weight in the flow network moves. All months iterate
+    together: one join and one aggregate per iteration, keyed by month.
+    """
+    t = trips.select(
+        F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month"), "PULocationID", "DOLocationID"
+    ).where(F.col("month").isNotNull())
+    edges = zone_flow_edges(t, zones, ["month"]).checkpoint()
+    vertices = (
+        edges.select("month", F.col("src").alias("id"))
+        .union(edges.select("month", F.col("dst").alias("id")))
+        .distinct()
+    )
+    ranks = pagerank(vertices, edges, damping=damping, groups=["month"])
+    return ranks.select("month", F.col("id").cast("int").alias("location_id"), "rank")
+
+
 def zone_flow_components(trips: DataFrame, zones: DataFrame, link_share: float = COMPONENT_LINK_SHARE) -> DataFrame:
     """Connected groups of zones linked by at least ``link_share`` of all rows in either direction.
 

@@ -18,22 +18,46 @@ def _frames(spark, edges=EDGES):
     return v, e
 
 
-def test_pagerank_matches_power_iteration(spark):
-    v, e = _frames(spark)
-    got = {r.id: r.rank for r in pagerank(v, e).collect()}
-    n = len(NODES)
-    ix = {x: i for i, x in enumerate(NODES)}
+def _power_iteration(nodes, edges):
+    n = len(nodes)
+    ix = {x: i for i, x in enumerate(nodes)}
     w = np.zeros((n, n))
-    for a, b, c in EDGES:
+    for a, b, c in edges:
         w[ix[a], ix[b]] += c
     out = w.sum(1)
     p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
     r = np.ones(n) / n
     for _ in range(2000):
         r = 0.15 / n + 0.85 * (p.T @ r + r[out == 0].sum() / n)
+    return {x: r[ix[x]] for x in nodes}
+
+
+def test_pagerank_matches_power_iteration(spark):
+    v, e = _frames(spark)
+    got = {r.id: r.rank for r in pagerank(v, e).collect()}
+    want = _power_iteration(NODES, EDGES)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-12)
     for x in NODES:
-        assert math.isclose(got[x], r[ix[x]], rel_tol=1e-9), x
+        assert math.isclose(got[x], want[x], rel_tol=1e-9), x
+
+
+def test_grouped_pagerank_ranks_each_group_as_its_own_graph(spark):
+    # Group "b" has fewer vertices, a different edge set and a dangling vertex.
+    other_nodes = [1, 2, 3, 9]
+    other_edges = [(1, 2, 2), (2, 1, 7), (3, 9, 1), (9, 9, 4), (2, 9, 1)]
+    v = spark.createDataFrame(
+        [("a", n) for n in NODES] + [("b", n) for n in other_nodes], "g string, id int"
+    )
+    e = spark.createDataFrame(
+        [("a", *x) for x in EDGES] + [("b", *x) for x in other_edges], "g string, src int, dst int, w bigint"
+    )
+    got = {(r.g, r.id): r.rank for r in pagerank(v, e, groups=["g"]).collect()}
+    assert len(got) == len(NODES) + len(other_nodes)
+    for group, nodes, edges in (("a", NODES, EDGES), ("b", other_nodes, other_edges)):
+        want = _power_iteration(nodes, edges)
+        assert math.isclose(sum(got[(group, x)] for x in nodes), 1.0, rel_tol=1e-12)
+        for x in nodes:
+            assert math.isclose(got[(group, x)], want[x], rel_tol=1e-9), (group, x)
 
 
 def test_components_and_hops(spark):
@@ -44,3 +68,29 @@ def test_components_and_hops(spark):
     hops = {r.id: r.hops for r in bfs_hops(v, e, 1).collect()}
     assert hops == {1: 0, 2: 1, 4: 1, 3: 2, 5: 2, 6: 3}
     assert bfs_hops(v, e, 99).count() == 0
+
+
+def test_month_pagerank_builds_one_graph_per_pickup_month(spark):
+    import datetime as dt
+
+    from farelane.plans.graphs import zone_flow_pagerank_by_month
+
+    zones = spark.createDataFrame([(i, "B", f"z{i}", "s") for i in (1, 2, 3, 4)], "LocationID int, Borough string, Zone string, service_zone string")
+    jan, feb = dt.datetime(2024, 1, 5, 8), dt.datetime(2024, 2, 9, 23)
+    trips = [
+        (jan, 1, 2), (jan, 1, 2), (jan, 2, 3), (jan, 3, 1),
+        (jan, 1, 1),  # same zone: not an edge
+        (jan, 1, 99),  # unknown drop-off zone: dropped
+        (feb, 4, 1), (feb, 1, 4), (feb, 1, 4),
+        (None, 2, 4),  # unreadable pickup time: no month
+        (feb, None, 2),
+    ]
+    df = spark.createDataFrame(trips, "tpep_pickup_datetime timestamp_ntz, PULocationID int, DOLocationID int")
+    got = {(r.month, r.location_id): r.rank for r in zone_flow_pagerank_by_month(df, zones).collect()}
+    want = {}
+    for month, nodes, edges in (("2024-01", [1, 2, 3], [(1, 2, 2), (2, 3, 1), (3, 1, 1)]), ("2024-02", [1, 4], [(4, 1, 1), (1, 4, 2)])):
+        for node, rank in _power_iteration(nodes, edges).items():
+            want[(month, node)] = rank
+    assert set(got) == set(want)
+    for key, rank in want.items():
+        assert math.isclose(got[key], rank, rel_tol=1e-9), key
