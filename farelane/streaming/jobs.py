@@ -18,11 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.money import cents
-from farelane.functions.timeparts import hour_band, hour_of_day, instant_wall_clock, wall_clock_instant
+from farelane.functions.timeparts import hour_band, hour_of_day, hours_between, instant_wall_clock, wall_clock_instant
 from farelane.operators.lookup import known_zone_ids, with_both_zones, with_zone
 from farelane.operators.versions import latest_versions, version_order
 from farelane.plans import lines as line_plans
-from farelane.plans.zoned import NIGHT_END, NIGHT_START, REVENUE_COMPONENTS, SPAN_END, SPAN_START, late_rows
+from farelane.plans.zoned import (
+    LATE_AFTER_HOURS,
+    NIGHT_END,
+    NIGHT_START,
+    REVENUE_COMPONENTS,
+    SPAN_END,
+    SPAN_START,
+    late_rows,
+    trip_end_time,
+)
 from farelane.sources.schemas import ZONED_TRIP_COLUMNS
 from farelane.streaming.feeds import (
     read_appended,
@@ -37,6 +46,9 @@ WINDOW = "15 minutes"
 # How far pickup times may trail the newest pickup seen before a window is final.
 WATERMARK_DELAY = "2 hours"
 
+# How far arrival times may trail the newest arrival before an arrival day is final.
+ARRIVAL_WATERMARK_DELAY = "6 hours"
+
 # Exact repeats share every column, received_at included; state for a
 # received_at older than this behind the newest arrival is dropped.
 REPEAT_HORIZON = "1 day"
@@ -246,5 +258,58 @@ def start_windowed_pickups_with_watermark(
     return start_append(counts, out, checkpoint)
 
 
+def start_late_rows_per_day_with_watermark(
+    feed: DataFrame,
+    out: str,
+    checkpoint: str,
+    delay: str = ARRIVAL_WATERMARK_DELAY,
+    late_after_hours: float = LATE_AFTER_HOURS,
+) -> StreamingQuery:
+    """Late-arrival counts per pickup date, appended one arrival day at a time once that day is final.
+
+    Rows are counted per (pickup date, arrival day): ``rows``, ``late`` (received
+    more than ``late_after_hours`` after the trip ended) and the greatest lag.
+    The arrival day is a one-day window on ``received_at`` with a watermark
+    ``delay`` behind the newest arrival, so a (pickup date, arrival day) row
+    is written once, when the watermark passes the end of its arrival day,
+    and its state is then dropped: the state holds only the open arrival days.
+    A row received after its arrival day was finalized is dropped. Rows
+    without ``received_at`` have no arrival day and are left out.
+    """
+    t = feed.where(F.col("received_at").isNotNull()).select(
+        F.to_date("tpep_pickup_datetime").alias("pickup_date"),
+        wall_clock_instant("received_at").alias("_arrival"),
+        hours_between(trip_end_time(), F.col("received_at")).alias("lag"),
+    )
+    counts = (
+        t.withWatermark("_arrival", delay)
+        .groupBy("pickup_date", F.window("_arrival", "1 day").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("lag") > late_after_hours).alias("late"),
+            F.max("lag").alias("max_lag_hours"),
+        )
+    )
+    counts = counts.select(
+        "pickup_date", F.to_date(instant_wall_clock("w.start")).alias("arrival_date"), "rows", "late", "max_lag_hours"
+    )
+    return start_append(counts, out, checkpoint)
+
+
+def read_late_rows_per_day(spark: SparkSession, out: str) -> DataFrame:
+    """Per pickup date, over every arrival day final so far: rows, late rows, greatest lag, last arrival day."""
+    t = spark.read.parquet(out)
+    return (
+        t.groupBy("pickup_date")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("late").alias("late"),
+            F.max("max_lag_hours").alias("max_lag_hours"),
+            F.max("arrival_date").alias("last_arrival_date"),
+        )
+        .orderBy("pickup_date")
+    )
+
+
 def read_appended_table(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)

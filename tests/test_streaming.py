@@ -89,3 +89,21 @@ def test_repeats_dropped_and_late_alerts(spark, sf0001, workdir):
     alerts, ck2 = os.path.join(workdir, "alerts"), os.path.join(workdir, "ck2")
     _run(jobs.start_late_row_alerts(trip_feed(spark, feed), alerts, ck2))
     assert spark.read.parquet(alerts).count() == zoned_plans.late_rows(trips).count()
+
+
+def test_late_rows_per_day_counts_only_final_arrival_days(spark, sf0001, workdir):
+    trips = catalog.zoned_trips(spark, sf0001)
+    feed = os.path.join(workdir, "feed")
+    _land(trips, feed, 4)
+    out, ck = os.path.join(workdir, "late_days"), os.path.join(workdir, "ck")
+    _run(jobs.start_late_rows_per_day_with_watermark(trip_feed(spark, feed), out, ck, delay="6 hours"))
+    got = jobs.read_late_rows_per_day(spark, out)
+    # The last watermark is the newest arrival less the delay; an arrival day is
+    # final once its end is at or before it.
+    watermark = trips.select(F.max("received_at") - F.expr("INTERVAL 6 HOURS")).first()[0]
+    final = trips.where(F.date_add(F.to_date("received_at"), 1).cast("timestamp_ntz") <= F.lit(watermark))
+    want = zoned_plans.late_arrival_by_day(final)
+    rows = [tuple(r) for r in got.drop("last_arrival_date").collect()]
+    assert same_rows(rows, [tuple(r) for r in want.collect()]) is None
+    assert final.count() > 0
+    assert got.agg(F.max("last_arrival_date")).first()[0] < watermark.date()
