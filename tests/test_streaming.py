@@ -107,3 +107,20 @@ def test_late_rows_per_day_counts_only_final_arrival_days(spark, sf0001, workdir
     assert same_rows(rows, [tuple(r) for r in want.collect()]) is None
     assert final.count() > 0
     assert got.agg(F.max("last_arrival_date")).first()[0] < watermark.date()
+
+
+def test_late_rows_per_day_resumes_after_a_stop(spark, sf0001, workdir):
+    trips = catalog.zoned_trips(spark, sf0001)
+    whole, split = os.path.join(workdir, "whole"), os.path.join(workdir, "split")
+    _land(trips, whole, 4)
+    out1, ck1 = os.path.join(workdir, "out1"), os.path.join(workdir, "ck1")
+    _run(jobs.start_late_rows_per_day_with_watermark(trip_feed(spark, whole), out1, ck1))
+    out2, ck2 = os.path.join(workdir, "out2"), os.path.join(workdir, "ck2")
+    _land(trips, split, 4, 0, 2)
+    _run(jobs.start_late_rows_per_day_with_watermark(trip_feed(spark, split), out2, ck2))
+    _land(trips, split, 4, 2, 4)
+    _run(jobs.start_late_rows_per_day_with_watermark(trip_feed(spark, split), out2, ck2))
+    once = [tuple(r) for r in jobs.read_late_rows_per_day(spark, out1).collect()]
+    resumed = [tuple(r) for r in jobs.read_late_rows_per_day(spark, out2).collect()]
+    assert once
+    assert same_rows(resumed, once) is None
