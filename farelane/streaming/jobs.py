@@ -178,11 +178,12 @@ def read_latest_trip_versions(spark: SparkSession, out: str) -> DataFrame:
 def tag_feed_quarantine(feed: DataFrame, zones: DataFrame) -> DataFrame:
     """Arriving rows with ``reason``: the first failing check, NULL when clean.
 
-    Zone membership comes from two broadcast left joins against the zone ids.
+    Zone membership comes from two left joins against the zone ids, broadcast
+    behind their size check.
     """
     ids = known_zone_ids(zones)
-    pu = F.broadcast(ids.select(F.col("_zone_id").alias("_pu_known")))
-    do = F.broadcast(ids.select(F.col("_zone_id").alias("_do_known")))
+    pu = ids.select(F.col("_zone_id").alias("_pu_known"))
+    do = ids.select(F.col("_zone_id").alias("_do_known"))
     t = feed.join(pu, feed["PULocationID"] == pu["_pu_known"], "left")
     t = t.join(do, t["DOLocationID"] == do["_do_known"], "left")
     pickup = F.col("tpep_pickup_datetime")
