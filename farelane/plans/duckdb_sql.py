@@ -483,7 +483,46 @@ WHERE trip_distance > 0 AND fare_amount > 0 AND RatecodeID = 1
 GROUP BY 1 HAVING min(trip_distance) < max(trip_distance)
 """
 
+# Zone-flow graph questions. Edges are bounded by the zone count squared, so
+# the recursive forms below stay small: they enumerate (zone, label) and
+# (zone, hops) pairs, each at most zones x zones.
+_ZONE_FLOW_EDGES = """
+SELECT PULocationID AS src, DOLocationID AS dst, count(*) AS w
+FROM zoned_trips
+WHERE PULocationID <> DOLocationID
+  AND PULocationID IN (SELECT LocationID FROM zones) AND DOLocationID IN (SELECT LocationID FROM zones)
+GROUP BY 1, 2
+"""
+
+ZONE_FLOW_COMPONENTS = f"""
+WITH RECURSIVE pairs AS (
+    SELECT least(src, dst) AS a, greatest(src, dst) AS b, sum(w) AS w FROM ({_ZONE_FLOW_EDGES}) GROUP BY 1, 2
+), links AS (
+    SELECT a AS src, b AS dst FROM pairs WHERE w >= (SELECT count(*) FROM zoned_trips) * 0.0002
+    UNION SELECT b, a FROM pairs WHERE w >= (SELECT count(*) FROM zoned_trips) * 0.0002
+), reach(id, label) AS (
+    SELECT DISTINCT LocationID, LocationID FROM zones
+    UNION
+    SELECT l.dst, r.label FROM reach r JOIN links l ON l.src = r.id
+)
+SELECT CAST(id AS INTEGER) AS location_id, CAST(min(label) AS INTEGER) AS component FROM reach GROUP BY id
+"""
+
+HOPS_FROM_HOT_ZONE = f"""
+WITH RECURSIVE links AS (
+    SELECT src, dst FROM ({_ZONE_FLOW_EDGES}) WHERE w >= (SELECT count(*) FROM zoned_trips) * 0.0005
+), walk(id, hops) AS (
+    SELECT DISTINCT LocationID, 0 FROM zones WHERE LocationID = 161
+    UNION
+    SELECT l.dst, w.hops + 1 FROM walk w JOIN links l ON l.src = w.id
+    WHERE w.hops < (SELECT count(*) FROM zones)
+)
+SELECT CAST(id AS INTEGER) AS location_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY id
+"""
+
 STATEMENTS: dict[str, str] = {
+    "zone_flow_components": ZONE_FLOW_COMPONENTS,
+    "hops_from_hot_zone": HOPS_FROM_HOT_ZONE,
     "fare_per_mile_fit_by_vendor": FARE_PER_MILE_FIT_BY_VENDOR,
     "trip_metrics": TRIP_METRICS,
     "longest_trip_per_vendor": LONGEST_TRIP_PER_VENDOR,
