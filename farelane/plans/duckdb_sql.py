@@ -520,7 +520,13 @@ WITH RECURSIVE links AS (
 SELECT CAST(id AS INTEGER) AS location_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY id
 """
 
+PARTITION_TRIPS_BY_MONTH = """
+SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month FROM zoned_trips
+"""
+
 STATEMENTS: dict[str, str] = {
+    "partition_trips_by_month": PARTITION_TRIPS_BY_MONTH,
+    "incremental_trip_merge": LATEST_TRIP_VERSIONS,
     "zone_flow_components": ZONE_FLOW_COMPONENTS,
     "hops_from_hot_zone": HOPS_FROM_HOT_ZONE,
     "fare_per_mile_fit_by_vendor": FARE_PER_MILE_FIT_BY_VENDOR,

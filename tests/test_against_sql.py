@@ -31,7 +31,10 @@ def _plan(name):
 
 
 # Questions whose rows may legitimately differ in columns outside these (ties any of which is right).
-COMPARED_COLUMNS = {"latest_trip_versions": ["trip_id", "received_at", "total_amount", "tip_amount"]}
+COMPARED_COLUMNS = {
+    "latest_trip_versions": ["trip_id", "received_at", "total_amount", "tip_amount"],
+    "incremental_trip_merge": ["trip_id", "received_at", "total_amount", "tip_amount"],
+}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
