@@ -94,3 +94,23 @@ def test_month_pagerank_builds_one_graph_per_pickup_month(spark):
     assert set(got) == set(want)
     for key, rank in want.items():
         assert math.isclose(got[key], rank, rel_tol=1e-9), key
+
+
+def test_zone_flow_pagerank_matches_power_iteration_on_the_tables(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from farelane import catalog
+
+    zones = pq.read_table(f"{sf0001}/zones.parquet", columns=["LocationID"]).to_pandas()
+    trips = pq.read_table(f"{sf0001}/zoned_trips.parquet", columns=["PULocationID", "DOLocationID"]).to_pandas()
+    nodes = sorted(set(zones["LocationID"].dropna().astype(int)))
+    known = set(nodes)
+    t = trips.dropna()
+    t = t[(t.PULocationID != t.DOLocationID) & t.PULocationID.isin(known) & t.DOLocationID.isin(known)]
+    counts = t.groupby(["PULocationID", "DOLocationID"]).size()
+    edges = [(int(a), int(b), int(c)) for (a, b), c in counts.items()]
+    want = _power_iteration(nodes, edges)
+    got = {r.location_id: r.rank for r in catalog.zone_flow_pagerank(spark, sf0001).collect()}
+    assert set(got) == known
+    for node in nodes:
+        assert math.isclose(got[node], want[node], rel_tol=1e-9), node
