@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm import decontaminate, mixing, quality, repeated_text, simhash, toxicity
+from farelane.llm import decontaminate, main_text, mixing, nearest, quality, repeated_text, simhash, toxicity, url_filter
 from farelane.llm.labelled import held_out
 
 #: Documents scored lower are rejected.
@@ -70,3 +70,19 @@ def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes that every document loses to earlier documents, and a digest of what it keeps."""
     cut = repeated_text.repeats_removed(table(spark, tables_dir, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pages_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page, by rule or by its host's place in the link graph."""
+    return url_filter.judged_pages(table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners, among all vectors, of every vector whose id is divisible by 50."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return main_text.extracted(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

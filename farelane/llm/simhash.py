@@ -130,31 +130,35 @@ def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     rows = rows.select((F.col("key.band") * F.lit(1 << 40) + F.col("key.part")).alias("bucket"), "bits")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in sorted_groups(batches):
-            if len(values) > 1:
-                a, b = bucket_links(values.view(np.uint64), radius)
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
+        for values in whole_buckets(batches):
+            a, b = bucket_links(values.view(np.uint64), radius)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
     return rows.repartition("bucket").sortWithinPartitions("bucket", "bits").mapInArrow(link, "a long, b long")
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Values of each key from batches of ``(key, value)`` in order of their key."""
-    held_key, held = None, []
+def whole_buckets(batches: Iterator[pa.RecordBatch], least: int = 256) -> Iterator[np.ndarray]:
+    """Values from batches of ``(bucket, value)`` in order of their bucket, in lots of ``least`` values or more.
+
+    A lot holds whole buckets. Comparing small buckets together finds no wrong
+    links and fills the machine words.
+    """
+    last, held, size = None, [], 0
     for batch in batches:
-        keys, values = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-        cuts = np.flatnonzero(np.diff(keys)) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
-            if start == end:
-                continue
-            if held and keys[start] != held_key:
-                yield np.concatenate(held)
-                held = []
-            held_key = keys[start]
-            held.append(values[start:end])
+        buckets, values = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+        at = 0
+        while at < len(values):
+            if size >= least and buckets[at] != last:
+                yield np.unique(np.concatenate(held))
+                held, size = [], 0
+            # To the end of the bucket in which the lot is full.
+            full = min(at + max(least - size, 1), len(values)) - 1
+            end = int(np.searchsorted(buckets, buckets[full], "right"))
+            held.append(values[at:end])
+            size, last, at = size + end - at, buckets[end - 1], end
     if held:
-        yield np.concatenate(held)
+        yield np.unique(np.concatenate(held))
 
 
 def near_duplicate_groups(
