@@ -37,6 +37,8 @@ GRAM = 16
 PART_BYTES = 8 << 20
 BLOCK_BYTES = 4 << 20
 PIECE = 64
+#: Lots in which the pieces of a part are sorted; small ones stay in a processor's cache.
+LOTS = 64
 _MOVE = "home long, kind int, ids binary, starts binary, sizes binary, data binary"
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -251,51 +253,60 @@ def _shared_pieces(homes: int, length: int):
                 key = least >> np.uint64(32) | part << np.uint64(32)
                 hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
                 owner, starts, n, part = owner[hit], starts[hit], n[hit], part[hit].astype(np.int64)
+                lot = (least[hit] >> np.uint64(32) & np.uint64(LOTS - 1)).astype(np.int64)
                 at = starts - np.concatenate(([0], ends[:-1]))[owner] + offsets[owner]
                 whole, out = text.tobytes(), []
                 for home, places in _split(part):
                     data = b"".join([whole[a : a + b] for a, b in zip(starts[places].tolist(), (n[places] + length - 1).tolist())])
-                    out.append(_row(home, 0, ids[owner[places]], at[places], n[places], squeeze.compress(data)))
+                    out.append(_row(home, 0, ids[owner[places]], at[places], n[places] | lot[places] << 8, squeeze.compress(data)))
                 yield _batch(out)
 
     return choose
 
 
+def repeated_spans(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and end of every run of bytes that repeats a smaller document.
+
+    ``pieces`` are texts of documents ``ids`` that begin at ``starts``.
+    """
+    place: dict[bytes, int] = {}
+    which = np.fromiter((place.setdefault(p, len(place)) for p in pieces), np.int64, len(pieces))
+    first = np.full(len(place), np.iinfo(np.int64).max)
+    np.minimum.at(first, which, ids)
+    sizes = np.fromiter(map(len, place), np.int64, len(place))
+    begin = np.cumsum(sizes) - sizes
+    order, same = sort_columns(np.frombuffer(b"".join(place), np.uint8), length)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+    real = order - begin[owner] <= sizes[owner] - length
+    order, same, owner = order[real], same[real], owner[real]
+    cuts = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
+    lowest = np.zeros(int(sizes.sum()), np.int64)
+    lowest[order] = np.repeat(np.minimum.reduceat(first[owner], cuts), np.diff(np.append(cuts, len(order))))
+    # One entry for every string of every piece.
+    n = sizes[which] - length + 1
+    piece = np.repeat(np.arange(len(n)), n)
+    inner = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+    repeat = lowest[begin[which[piece]] + inner] < ids[piece]
+    edge = np.append(True, piece[1:] != piece[:-1])
+    a = np.flatnonzero(repeat & (edge | np.append(True, ~repeat[:-1])))
+    b = np.flatnonzero(repeat & (np.append(edge[1:], True) | np.append(~repeat[1:], True)))
+    return ids[piece[a]], starts[piece[a]] + inner[a], starts[piece[b]] + inner[b] + length
+
+
 def _repeats(homes: int, length: int):
     """Spans of bytes that repeat a document with a smaller id, sent to the documents' groups."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _by_home(batches):
             ids, starts, n = (np.concatenate([r[k] for r in rows]) for k in (1, 2, 3))
-            place: dict[bytes, int] = {}
-            which = []
+            pieces: list[bytes] = []
             for _, _, _, sizes, data in rows:
                 text, at = zstandard.ZstdDecompressor().decompress(data), 0
-                for size in (sizes + length - 1).tolist():
-                    which.append(place.setdefault(text[at : at + size], len(place)))
+                for size in ((sizes & 255) + length - 1).tolist():
+                    pieces.append(text[at : at + size])
                     at += size
-            which = np.array(which)
-            first = np.full(len(place), np.iinfo(np.int64).max)
-            np.minimum.at(first, which, ids)
-            sizes = np.fromiter(map(len, place), np.int64, len(place))
-            begin = np.cumsum(sizes) - sizes
-            order, same = sort_columns(np.frombuffer(b"".join(place), np.uint8), length)
-            owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
-            real = order - begin[owner] <= sizes[owner] - length
-            order, same, owner = order[real], same[real], owner[real]
-            cuts = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
-            lowest = np.zeros(int(sizes.sum()), np.int64)
-            lowest[order] = np.repeat(np.minimum.reduceat(first[owner], cuts), np.diff(np.append(cuts, len(order))))
-            del order, same, owner
-            # One entry for every string of every piece.
-            piece = np.repeat(np.arange(len(n)), n)
-            inner = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
-            repeat = lowest[begin[which[piece]] + inner] < ids[piece]
-            edge = np.append(True, piece[1:] != piece[:-1])
-            opens = repeat & (edge | np.append(True, ~repeat[:-1]))
-            closes = repeat & (np.append(edge[1:], True) | np.append(~repeat[1:], True))
-            a, b = np.flatnonzero(opens), np.flatnonzero(closes)
-            doc, low, high = ids[piece[a]], starts[piece[a]] + inner[a], starts[piece[b]] + inner[b] + length
+            spans = [repeated_spans(ids[k], starts[k], [pieces[i] for i in k.tolist()], length) for _, k in _split(n >> 8)]
+            doc, low, high = (np.concatenate(s) for s in zip(*spans))
             yield _batch([_row(home, 0, doc[k], low[k], high[k]) for home, k in _split(_home_of(doc, homes))])
 
     return find
