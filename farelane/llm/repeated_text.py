@@ -12,9 +12,9 @@ would have to be sorted; this module sorts them in many independent parts:
 * In each part the pieces are sorted column by column: every round puts the
   next symbol in front of all suffixes at once, which takes one stable
   counting pass over the Burrows-Wheeler order of the round before and updates
-  the boundaries between suffixes with different prefixes. A symbol is two
-  bytes. After ``length / 2`` rounds, suffixes between two boundaries start
-  with the same string.
+  the boundaries between suffixes with different prefixes. A symbol is eight
+  bytes. After the round that completes ``length`` bytes, suffixes between two
+  boundaries start with the same string.
 
 Text moves between the passes in packed, compressed rows that name the part
 or the group of documents they belong to.
@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from farelane.llm.storage import written
 
 GRAM = 16
+SYMBOL = 8
 #: Bytes of text per part on average, bytes that are hashed at a time and strings that a piece holds at most.
 PART_BYTES = 8 << 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 PIECE = 64
 #: Lots in which the pieces of a part are sorted; small ones stay in a processor's cache.
 LOTS = 64
@@ -99,24 +100,30 @@ def _pieces(ends: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray
     return np.searchsorted(ends, starts, "right"), starts, np.minimum(PIECE, n[which] - step), least[starts]
 
 
+def _symbols(text: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bytes (8 at most) from every position on, numbered in their order. The text wraps around."""
+    value = np.zeros(len(text), np.uint64)
+    for k in range(width):
+        value = value << np.uint64(8) | np.roll(text, -k)
+    known, number = np.unique(value, return_inverse=True)
+    return number.astype(np.uint16 if len(known) <= 1 << 16 else np.uint32)
+
+
 def sort_columns(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``text`` in order of their next ``length`` bytes, and the number of each one's distinct string.
 
-    Positions whose string would pass the end of the text are left out.
+    The text wraps around, so strings that pass its end go on at its start.
     """
-    symbols = text[:-1].astype(np.uint16) << 8 | text[1:]
-    order = np.arange(2, len(text) + 1, dtype=np.int32)
-    same = np.zeros(len(order), np.int32)
-    for _ in range(length // 2):
-        before = order - 2
-        kept = before >= 0
-        before, same = before[kept], same[kept]
-        column = symbols[before]
-        rank = np.argsort(column, kind="stable")
-        order, column, same = before[rank], column[rank], same[rank]
-        fresh = np.ones(len(order), bool)
-        fresh[1:] = (column[1:] != column[:-1]) | (same[1:] != same[:-1])
-        same = np.cumsum(fresh, dtype=np.int32)
+    symbols = _symbols(text, SYMBOL)
+    order, same, fresh = np.arange(len(text)), np.zeros(len(text), np.int64), np.ones(len(text), bool)
+    for width in [length % SYMBOL] * (length % SYMBOL > 0) + [SYMBOL] * (length // SYMBOL):
+        before = (order - width) % len(text)
+        column = (symbols if width == SYMBOL else _symbols(text, width))[before]
+        rank = column.argsort(kind="stable")
+        order = before[rank]
+        both = (column.astype(np.int64) << 32 | same)[rank]
+        np.not_equal(both[1:], both[:-1], out=fresh[1:])
+        same = fresh.cumsum()
     return order, same
 
 
@@ -353,14 +360,14 @@ def repeats_removed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
     ``kept`` holds the UTF-8 bytes of the text without every byte covered by a
-    string of ``length`` bytes (an even number from 18 on) that also starts in
+    string of ``length`` bytes (17 or more) that also starts in
     a document with a smaller id; it need not be valid UTF-8. ``n_spans``
     counts the maximal removed runs. Repeats within one document stay, and so
     does the document with the smallest id. Ids are whole numbers and unique;
     null texts are empty.
     """
-    if length % 2 or length < GRAM + 2:
-        raise ValueError("length must be even and at least 18")
+    if length <= GRAM:
+        raise ValueError(f"length must be over {GRAM}")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     homes = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     hashes = docs.mapInArrow(_hashes_of(homes, length), _MOVE)
