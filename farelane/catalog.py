@@ -20,7 +20,7 @@ from farelane.plans import jobs
 from farelane.plans import lines as line_plans
 from farelane.plans import sql as sql_plans
 from farelane.plans import zoned as zoned_plans
-from farelane.sources.readers import load_table, read_geo_trips, read_trip_lines, read_trips, read_zones
+from farelane.sources.readers import CSV_TIMESTAMP_FORMAT, load_table, read_geo_trips, read_trip_lines, read_trips, read_zones
 from farelane.sources.schemas import ZONED_TRIPS_SCHEMA
 
 
@@ -60,7 +60,7 @@ def _read_single_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .csv(folder)
     )
 

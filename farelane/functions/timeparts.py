@@ -27,20 +27,28 @@ def hour_band(ts: Column | str, start: int, end: int) -> Column:
     return (h >= start) | (h < end)
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """(end - start) of two wall-clock timestamps in whole microseconds.
+
+    The difference of two ``timestamp_ntz`` values is an interval that no time
+    zone has a part in; ``timestamp_diff`` would convert both to instants of
+    the session's zone first and be an hour off across a clock change.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """(end - start) in minutes as a double; wall clock, may be zero or negative.
 
-    Computed on timestamp_ntz values, so daylight-saving changes of the session
-    time zone do not shift it.
+    Daylight-saving changes of the session time zone do not shift it.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros / F.lit(60_000_000.0)
+    return micros_between(start, end) / F.lit(60_000_000.0)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """(end - start) in hours as a double, wall clock."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros / F.lit(3_600_000_000.0)
+    return micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
 # The epoch as a wall-clock timestamp.
@@ -54,8 +62,7 @@ def wall_clock_instant(ts: Column | str) -> Column:
     not depend on the session time zone, so it never shifts across clock
     changes.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(micros_between(F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:

@@ -25,27 +25,43 @@ from pyspark.sql.utils import AnalysisException
 from farelane.operators.versions import TRIP_VERSION_ORDER, version_order
 
 BATCH_COLUMN = "batch"
+# Batch of the rows that don't say when they arrived.
+UNDATED = "undated"
 
 
 def arrival_date_batches(trips: DataFrame) -> Column:
     """The batch key of a delivery: calendar date of ``received_at`` as yyyy-MM-dd text."""
-    return F.date_format("received_at", "yyyy-MM-dd")
+    return F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit(UNDATED))
 
 
-def merged_batches(spark: SparkSession, log: str) -> list[str]:
-    """Keys of the batches already merged, ascending; empty when the log does not exist yet."""
+def merged_batches(spark: SparkSession, log: str) -> dict[str, set[int]]:
+    """What was merged: per batch key, the states (``_batch_states``) it had; empty before the first run."""
     try:
-        rows = spark.read.parquet(log).select(BATCH_COLUMN).distinct().collect()
+        rows = spark.read.parquet(log).distinct().collect()
     except AnalysisException:
-        return []
-    return sorted(r[0] for r in rows)
+        return {}
+    found: dict[str, set[int]] = {}
+    for r in rows:
+        found.setdefault(r[BATCH_COLUMN], set()).add(r["state"])
+    return found
+
+
+def _batch_states(keyed: DataFrame) -> dict[str, int]:
+    """Per batch key, a number that changes when rows are added to the batch."""
+    columns = [c for c in keyed.columns if c != "_batch_key"]
+    hashed = F.sum(F.xxhash64(*columns).cast("decimal(38,0)")) % (1 << 62)
+    return {r[0]: int(r[1]) for r in keyed.groupBy("_batch_key").agg(hashed).collect()}
 
 
 def arrival_date_range(keys: list[str]) -> Column:
     """``received_at`` within the days ``keys`` span: a range filter the Parquet scan pushes down."""
-    start = F.lit(min(keys)).cast("timestamp_ntz")
-    end = F.timestamp_add("DAY", F.lit(1), F.lit(max(keys)).cast("timestamp_ntz"))
-    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+    days = [k for k in keys if k != UNDATED]
+    undated = F.col("received_at").isNull() if UNDATED in keys else F.lit(False)
+    if not days:
+        return undated
+    start = F.lit(min(days)).cast("timestamp_ntz")
+    end = F.timestamp_add("DAY", F.lit(1), F.lit(max(days)).cast("timestamp_ntz"))
+    return undated | ((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
 def merge_batches(
@@ -56,21 +72,28 @@ def merge_batches(
     log: str,
     id_column: str = "trip_id",
     prune: Column | None = None,
+    states: dict[str, int] | None = None,
 ) -> None:
     """Merge the batches ``keys`` of ``keyed`` (rows carrying ``_batch_key``) and log them.
 
-    One job: the latest version per (batch, id) is written with dynamic
-    partition overwrite, which replaces exactly the folders of these batches;
-    only then are the keys appended to the log. A stop between the two
-    leaves batches written but unlogged, and the rerun rewrites them
-    identically.
+    The latest version per (batch, id), over the new rows and what the target
+    holds of these batches already, replaces exactly the folders of these
+    batches (dynamic partition overwrite); only then are the keys appended to
+    the log. A stop between the two leaves batches written but unlogged, and
+    the rerun rewrites them identically.
     """
     rows = keyed.where(F.col("_batch_key").isin(keys))
     if prune is not None:
         rows = rows.where(prune)
     columns = [c for c in rows.columns if c != "_batch_key"]
+    try:
+        held = spark.read.schema(rows.select(*columns, F.col("_batch_key").alias(BATCH_COLUMN)).schema).parquet(target)
+        held = held.where(F.col(BATCH_COLUMN).isin(keys)).withColumnRenamed(BATCH_COLUMN, "_batch_key")
+        rows = rows.unionByName(held)
+    except AnalysisException:
+        pass  # the target doesn't exist yet
     best = F.max_by(F.struct(*[F.col(c) for c in columns]), version_order())
-    merged = rows.groupBy(F.col("_batch_key").alias(BATCH_COLUMN), id_column).agg(best.alias("_v"))
+    merged = rows.groupBy(F.col("_batch_key").alias(BATCH_COLUMN), id_column).agg(best.alias("_v")).checkpoint()
     (
         merged.select("_v.*", BATCH_COLUMN)
         .write.mode("overwrite")
@@ -78,7 +101,8 @@ def merge_batches(
         .partitionBy(BATCH_COLUMN)
         .parquet(target)
     )
-    spark.createDataFrame([(k,) for k in keys], f"{BATCH_COLUMN} string").write.mode("append").parquet(log)
+    logged = [(k, (states or {}).get(k)) for k in keys]
+    spark.createDataFrame(logged, f"{BATCH_COLUMN} string, state bigint").write.mode("append").parquet(log)
 
 
 def incremental_merge(
@@ -90,26 +114,27 @@ def incremental_merge(
     batches_per_job: int = 16,
     stop_after: int | None = None,
 ) -> list[str]:
-    """Merge every not-yet-merged batch of ``deliveries`` into ``target``, in key order.
+    """Merge every batch of ``deliveries`` that is new or has new rows into ``target``, in key order.
 
     Batches are the rows sharing ``batch_key`` (by default the arrival date,
     in which case each job also filters ``received_at`` to its days, so the
-    scan skips row groups of other days). The list of batch keys is one small
-    distinct aggregate (one row per batch). Pending batches are merged in key order, ``batches_per_job`` per
+    scan skips row groups of other days). What a batch holds is known from
+    one small aggregate (one row per batch), so a day merged at noon is merged
+    again once the rest of it has arrived. Pending batches are merged in key order, ``batches_per_job`` per
     Spark job; ``stop_after`` merges at most that many batches (a bounded
     run) and a later call resumes. Returns the keys merged by this call.
     """
     key = arrival_date_batches(deliveries) if batch_key is None else batch_key
     keyed = deliveries.withColumn("_batch_key", key)
-    keys = sorted(r[0] for r in keyed.select("_batch_key").distinct().collect() if r[0] is not None)
-    done = set(merged_batches(spark, log))
-    pending = [k for k in keys if k not in done]
+    states = _batch_states(keyed.where(F.col("_batch_key").isNotNull()))
+    done = merged_batches(spark, log)
+    pending = sorted(k for k, state in states.items() if state not in done.get(k, ()))
     if stop_after is not None:
         pending = pending[:stop_after]
     for i in range(0, len(pending), batches_per_job):
         group = pending[i : i + batches_per_job]
         prune = arrival_date_range(group) if batch_key is None else None
-        merge_batches(spark, keyed, group, target, log, prune=prune)
+        merge_batches(spark, keyed, group, target, log, prune=prune, states=states)
     return pending
 
 

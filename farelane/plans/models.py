@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.timeparts import duration_minutes, hour_of_day
+from farelane.functions.timeparts import duration_minutes, hour_of_day, hours_between
 from farelane.operators.lookup import with_zone
 
 # Standard metered rate in RatecodeID.
@@ -69,21 +69,26 @@ def fare_per_mile_fit_by_vendor(trips: DataFrame) -> DataFrame:
     )
 
 
-def duration_training_rows(trips: DataFrame) -> DataFrame:
-    """Trips usable for the duration model, with features and the label ``duration_minutes``."""
+def duration_rows(trips: DataFrame) -> DataFrame:
+    """Every trip with its features and the label ``duration_minutes``; missing zones and miles count as 0."""
     d = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
     t = trips.select(
         "trip_id",
-        F.col("PULocationID").alias("pickup_zone"),
-        F.col("DOLocationID").alias("dropoff_zone"),
+        F.coalesce("PULocationID", F.lit(0)).alias("pickup_zone"),
+        F.coalesce("DOLocationID", F.lit(0)).alias("dropoff_zone"),
         hour_of_day("tpep_pickup_datetime").alias("hour"),
-        "trip_distance",
+        F.coalesce("trip_distance", F.lit(0.0)).alias("trip_distance"),
         d.alias("duration_minutes"),
     )
+    return t
+
+
+def duration_training_rows(trips: DataFrame) -> DataFrame:
+    """The rows of ``duration_rows`` that the duration model is fitted on: plausible minutes and miles."""
     lo, hi = DURATION_RANGE
-    return t.where(
-        F.col("pickup_zone").isNotNull()
-        & F.col("dropoff_zone").isNotNull()
+    return duration_rows(trips).where(
+        (F.col("pickup_zone") > 0)
+        & (F.col("dropoff_zone") > 0)
         & F.col("duration_minutes").between(lo, hi)
         & (F.col("trip_distance") > DISTANCE_RANGE[0])
         & (F.col("trip_distance") <= DISTANCE_RANGE[1])
@@ -94,12 +99,12 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
     """Fit minutes on pickup zone, drop-off zone, hour and miles; score held-out trips.
 
     Zones and hour are one-hot encoded; miles enter linearly and as a square
-    root (short trips are slow per mile). Returns the held-out rows with
-    ``predicted_minutes``.
+    root (short trips are slow per mile). Returns all held-out rows with
+    ``predicted_minutes``; only the training rows are limited to plausible trips.
     """
-    rows = duration_training_rows(trips).withColumn("sqrt_distance", F.sqrt("trip_distance"))
-    train = rows.where(~held_out())
-    test = rows.where(held_out())
+    root = F.sqrt(F.greatest("trip_distance", F.lit(0.0)))
+    train = duration_training_rows(trips).withColumn("sqrt_distance", root).where(~held_out())
+    test = duration_rows(trips).withColumn("sqrt_distance", root).where(held_out())
     encoder = OneHotEncoder(
         inputCols=["pickup_zone", "dropoff_zone", "hour"],
         outputCols=["pickup_vec", "dropoff_vec", "hour_vec"],
@@ -185,7 +190,7 @@ def zone_hour_demand_forecast(
         F.col("PULocationID").alias("location_id"), hour_ts.alias("h")
     ).where((F.col("h") >= start) & (F.col("h") <= last))
     # Hours after the last data hour, 1..168, identify the hour of the week.
-    offset = (F.timestamp_diff("HOUR", F.col("h"), last)).cast("int")
+    offset = hours_between("h", last).cast("int")
     ahead = (HOURS_PER_WEEK - F.pmod(offset, F.lit(HOURS_PER_WEEK))).cast("int")
     history = recent.groupBy("location_id", ahead.alias("ahead")).agg((F.count(F.lit(1)) / weeks).alias("mean"))
     grid = zones.select(F.col("LocationID").alias("location_id")).distinct().select(

@@ -1,15 +1,14 @@
 """SQL forms of the questions, run over registered temporary views.
 
-Teams that keep their reports as SQL can run these texts directly; they plan
-to the same physical operators as the DataFrame forms. Each text reads the
-view names given in its docstring.
+Teams that keep their reports as SQL can run these texts directly. Parsing and
+geometry stay in the DataFrame functions that prepare the views.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.functions.parsing import LENIENT_TIMESTAMP_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN
+from farelane.plans.geo import trip_metrics
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
@@ -18,103 +17,42 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-# Night pickups (hour 23 or below 7) per vendor, over the view ``zoned_trips``,
-# written as a derived table like the report it replaces.
+# Trips picked up outside the hours 7 to 22, per vendor, over the view ``zoned_trips``.
 NIGHT_TRIPS_PER_VENDOR_SQL = """
-SELECT vendor_id, COUNT(*) AS night_trips
-FROM (
-    SELECT VendorID AS vendor_id, HOUR(tpep_pickup_datetime) AS pickup_hour
-    FROM zoned_trips
-)
-WHERE pickup_hour >= 23 OR pickup_hour < 7
-GROUP BY vendor_id
-ORDER BY night_trips DESC, vendor_id ASC NULLS LAST
-"""
-
-# Trips within one borough label per borough, over the views ``zoned_trips`` and ``zones``.
-SAME_BOROUGH_TRIPS_SQL = """
-WITH ends AS (
-    SELECT pu.Borough AS pu_borough, dz.Borough AS do_borough
-    FROM zoned_trips t
-    JOIN zones pu ON t.PULocationID = pu.LocationID
-    JOIN zones dz ON t.DOLocationID = dz.LocationID
+WITH night AS (
+    SELECT VendorID FROM zoned_trips WHERE hour(tpep_pickup_datetime) NOT BETWEEN 7 AND 22
 )
-SELECT pu_borough AS borough, COUNT(*) AS total_trips
-FROM ends
-WHERE pu_borough = do_borough
-GROUP BY pu_borough
-ORDER BY total_trips DESC, borough ASC
+SELECT VendorID AS vendor_id, count(*) AS night_trips
+FROM night
+GROUP BY VendorID
+ORDER BY night_trips DESC, vendor_id NULLS LAST
 """
 
-
-def _num(c: str) -> str:
-    return f"CASE WHEN TRIM({c}) RLIKE '{NUMBER_PATTERN}' THEN TRY_CAST(TRIM({c}) AS DOUBLE) END"
-
-
-def _ts(c: str) -> str:
-    return f"CASE WHEN TRIM({c}) RLIKE '{LENIENT_TIMESTAMP_PATTERN}' THEN TRY_CAST(TRIM({c}) AS TIMESTAMP_NTZ) END"
-
-
-def _int(c: str) -> str:
-    return f"CASE WHEN TRIM({c}) RLIKE '{INTEGER_PATTERN}' THEN TRY_CAST(TRIM({c}) AS INT) END"
-
-
-# Longest trip per vendor with km and minutes rounded to 2 places after the
-# choice, over the all-text view ``geo_trips``: three CTEs (parse, measure,
-# rank) and a row_number that Spark limits per group before the shuffle.
-LONGEST_TRIP_ROUNDED_SQL = f"""
-WITH parsed AS (
-    SELECT {_int('VendorID')} AS vendor_id,
-           {_ts('tpep_pickup_datetime')} AS pickup_time,
-           {_ts('tpep_dropoff_datetime')} AS dropoff_time,
-           {_num('pickup_longitude')} AS pu_lon,
-           {_num('pickup_latitude')} AS pu_lat,
-           {_num('dropoff_longitude')} AS do_lon,
-           {_num('dropoff_latitude')} AS do_lat
-    FROM geo_trips
-),
-measured AS (
-    SELECT vendor_id, pickup_time, dropoff_time,
-           12742.0D * ASIN(SQRT(CASE WHEN a > 1.0D THEN 1.0D ELSE a END)) AS distance_km,
-           TIMESTAMPDIFF(MICROSECOND, pickup_time, dropoff_time) / 60000000.0D AS duration_minutes
-    FROM (
-        SELECT *,
-               POW(SIN(RADIANS(do_lat - pu_lat) / 2.0D), 2)
-               + COS(RADIANS(pu_lat)) * COS(RADIANS(do_lat)) * POW(SIN(RADIANS(do_lon - pu_lon) / 2.0D), 2) AS a
-        FROM parsed
-        WHERE pickup_time IS NOT NULL AND dropoff_time IS NOT NULL
-          AND pu_lon BETWEEN -180 AND 180 AND pu_lat BETWEEN -90 AND 90
-          AND do_lon BETWEEN -180 AND 180 AND do_lat BETWEEN -90 AND 90
-    )
-),
-ranked AS (
-    SELECT *, ROW_NUMBER() OVER (
-        PARTITION BY vendor_id ORDER BY distance_km DESC, pickup_time ASC, dropoff_time ASC
-    ) AS n
-    FROM measured
-)
+# Over the view ``measured_trips`` of valid trips with their distance and
+# duration: the aggregate picks a vendor's whole trip, rounding comes last.
+LONGEST_TRIP_ROUNDED_SQL = """
 SELECT vendor_id,
-       ROUND(distance_km, 2) AS distance_km,
-       ROUND(duration_minutes, 2) AS duration_minutes,
-       pickup_time, dropoff_time
-FROM ranked
-WHERE n = 1
+       round(trip.distance_km, 2) AS distance_km,
+       round(trip.duration_minutes, 2) AS duration_minutes,
+       trip.pickup_time,
+       trip.dropoff_time
+FROM (
+    SELECT vendor_id,
+           min_by(struct(distance_km, duration_minutes, pickup_time, dropoff_time),
+                  struct(-distance_km, pickup_time, dropoff_time)) AS trip
+    FROM measured_trips
+    GROUP BY vendor_id
+)
 """
 
 
 def night_trips_per_vendor_sql(spark: SparkSession, trips: DataFrame) -> DataFrame:
-    """Night trips per vendor through Spark SQL over the view ``zoned_trips``."""
+    """Night trips per vendor through Spark SQL."""
     register_views(spark, {"zoned_trips": trips})
     return spark.sql(NIGHT_TRIPS_PER_VENDOR_SQL)
 
 
-def same_borough_trips_sql(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Same-borough trips through Spark SQL over the views ``zoned_trips`` and ``zones``."""
-    register_views(spark, {"zoned_trips": trips, "zones": zones})
-    return spark.sql(SAME_BOROUGH_TRIPS_SQL)
-
-
 def longest_trip_rounded_sql(spark: SparkSession, geo: DataFrame) -> DataFrame:
-    """Rounded longest trip per vendor through Spark SQL over the view ``geo_trips``."""
-    register_views(spark, {"geo_trips": geo})
+    """Rounded longest trip per vendor through Spark SQL."""
+    register_views(spark, {"measured_trips": trip_metrics(geo)})
     return spark.sql(LONGEST_TRIP_ROUNDED_SQL)

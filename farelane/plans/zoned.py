@@ -39,19 +39,6 @@ REVENUE_COMPONENTS = [
     ("total_revenue", "total_amount"),
 ]
 
-# Display labels of the revenue columns, for printed reports.
-REVENUE_DISPLAY_LABELS = {
-    "borough": "Borough",
-    "fare": "Fare ($)",
-    "tips": "Tips ($)",
-    "tolls": "Tolls ($)",
-    "extras": "Extras ($)",
-    "mta_tax": "MTA Tax ($)",
-    "congestion": "Congestion ($)",
-    "airport_fee": "Airport Fee ($)",
-    "total_revenue": "Total Revenue ($)",
-}
-
 # The components that make up total_amount.
 TOTAL_PARTS = [
     "fare_amount",
@@ -117,18 +104,15 @@ def zone_pair_flows_top(trips: DataFrame, zones: DataFrame, k: int = 5) -> DataF
     return zone_pair_flows(trips, zones).limit(k)
 
 
-def revenue_by_borough(trips: DataFrame, zones: DataFrame, display_labels: bool = False) -> DataFrame:
+def revenue_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Eight exact fare-component sums per pickup borough; total descending.
 
     ``total_revenue`` is the sum of ``total_amount``, not of the other seven.
-    NULL borough labels form a group. With ``display_labels`` the columns get
-    their printed report names.
+    NULL borough labels form a group.
     """
     t = with_pickup_borough(trips.select("PULocationID", *[c for _, c in REVENUE_COMPONENTS]), zones)
     out = t.groupBy("borough").agg(*[exact_sum(c).alias(name) for name, c in REVENUE_COMPONENTS])
     out = out.orderBy(*_by_measure_then_key("total_revenue", "borough"))
-    if display_labels:
-        out = out.withColumnsRenamed(REVENUE_DISPLAY_LABELS)
     return out
 
 
@@ -230,14 +214,14 @@ def payment_mix_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def revenue_rollup_borough_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and exact revenue per (borough, pickup id), per borough, and overall.
 
-    One ``ROLLUP``: Spark expands each row to its three levels before the
-    partial aggregate, so it is still one pass and one shuffle. The level
+    Trips are summed per zone id first, so ``ROLLUP`` expands a few hundred
+    rows to its three levels and not every trip. The level
     comes from ``grouping_id``, which tells a NULL borough label apart from a
     rolled-up one.
     """
-    t = with_pickup_borough(trips.select("PULocationID", "total_amount"), zones)
-    r = t.rollup("borough", F.col("PULocationID").alias("location_id")).agg(
-        F.grouping_id().alias("_g"), _count().alias("trips"), exact_sum("total_amount").alias("total_revenue")
+    per_zone = trips.groupBy("PULocationID").agg(_count().alias("n"), F.sum(cents("total_amount")).alias("revenue"))
+    r = with_pickup_borough(per_zone, zones).rollup("borough", F.col("PULocationID").alias("location_id")).agg(
+        F.grouping_id().alias("_g"), F.coalesce(F.sum("n"), F.lit(0)).alias("trips"), F.sum("revenue").cast("double").alias("total_revenue")
     )
     level = F.when(F.col("_g") == 0, "zone").when(F.col("_g") == 1, "borough").otherwise("all")
     return r.select(level.alias("level"), "borough", "location_id", "trips", "total_revenue")

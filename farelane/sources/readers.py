@@ -20,7 +20,7 @@ from farelane.sources.schemas import (
 )
 
 # Text form of timestamps in trip CSV files.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

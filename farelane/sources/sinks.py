@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.sources.readers import CSV_TIMESTAMP_FORMAT
-
 SAVE_MODES = ("errorifexists", "overwrite", "append", "ignore")
 
 
@@ -27,12 +25,23 @@ def _check_mode(mode: str) -> str:
     return mode
 
 
+def exact_text_times(df: DataFrame) -> DataFrame:
+    """``df`` with wall-clock times as text, ``yyyy-MM-dd HH:mm:ss`` and a fraction if there is one."""
+    return df.select(*[F.col(c).cast("string").alias(c) if kind == "timestamp_ntz" else F.col(c) for c, kind in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write header CSV in parallel; part files follow the DataFrame's order."""
+    """Write header CSV in parallel; part files follow the DataFrame's order.
+
+    Values come back as they were: outer spaces of text stay, and times keep
+    their fractions of a second, which are left out where they are zero.
+    """
     (
-        df.write.mode(_check_mode(mode))
+        exact_text_times(df)
+        .write.mode(_check_mode(mode))
         .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from farelane.operators.graph import bfs_hops, connected_components, pagerank
 
@@ -114,3 +116,14 @@ def test_zone_flow_pagerank_matches_power_iteration_on_the_tables(spark, sf0001)
     assert set(got) == known
     for node in nodes:
         assert math.isclose(got[node], want[node], rel_tol=1e-9), node
+
+
+def test_unfinished_loops_raise(spark):
+    links = spark.range(30).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"), F.lit(1.0).alias("w"))
+    vertices = spark.range(31)
+    with pytest.raises(RuntimeError):
+        connected_components(vertices, links, max_iterations=1)
+    with pytest.raises(RuntimeError):
+        bfs_hops(vertices, links, 0, max_hops=1)
+    with pytest.raises(RuntimeError):
+        pagerank(vertices, links, max_iterations=1)

@@ -32,3 +32,18 @@ def test_stop_resume_and_reapply(spark, sf0001, workdir):
     merge_batches(spark, keyed, first[:2], target, log)
     assert same_rows(_keys(read_target(spark, target)), want) is None
     assert read_target(spark, target).count() == trips.select("trip_id").distinct().count()
+
+
+def test_rows_that_arrive_after_their_day_was_merged(spark, sf0001, workdir):
+    from pyspark.sql import functions as F
+
+    trips = catalog.zoned_trips(spark, sf0001)
+    target, log = os.path.join(workdir, "target"), os.path.join(workdir, "log")
+    noon = F.lit("2024-02-10 12:00:00").cast("timestamp_ntz")
+    incremental_merge(spark, trips.where(F.col("received_at") < noon), target, log, batches_per_job=50)
+    # Only the rest is delivered now, with one row that doesn't say when it arrived.
+    undated = trips.limit(1).withColumn("trip_id", F.lit(-5).cast("bigint")).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    rest = trips.where(F.col("received_at") >= noon).unionByName(undated)
+    incremental_merge(spark, rest, target, log, batches_per_job=50)
+    want = _keys(latest_versions(trips.unionByName(undated)))
+    assert same_rows(_keys(read_target(spark, target)), want) is None
