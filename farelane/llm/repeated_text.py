@@ -105,6 +105,8 @@ def _symbols(text: np.ndarray, width: int) -> np.ndarray:
     value = np.zeros(len(text), np.uint64)
     for k in range(width):
         value = value << np.uint64(8) | np.roll(text, -k)
+    if width <= 2:
+        return value.astype(np.uint16)
     known, number = np.unique(value, return_inverse=True)
     return number.astype(np.uint16 if len(known) <= 1 << 16 else np.uint32)
 
