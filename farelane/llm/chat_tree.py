@@ -153,7 +153,7 @@ def read_back(trees: DataFrame) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], names=_READ.replace(",", "").split()[::2])
 
-    return trees.mapInArrow(read, _READ)
+    return trees.drop("tokens").mapInArrow(read, _READ)
 
 
 _READ = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
