@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farelane.plans import geo as geo_plans
 from farelane.plans import jobs
 from farelane.plans import lines as line_plans
+from farelane.plans import operations
 from farelane.plans import sql as sql_plans
 from farelane.plans import zoned as zoned_plans
 from farelane.sources.readers import CSV_TIMESTAMP_FORMAT, load_table, read_geo_trips, read_trip_lines, read_trips, read_zones
@@ -386,3 +387,33 @@ def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental_merge(spark, trips, target, log, stop_after=10)
     incremental_merge(spark, trips, target, log)
     return read_target(spark, target)
+
+
+# ---- running a fleet ------------------------------------------------------------------
+
+
+def revenue_restatement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.revenue_restatement_by_day(zoned_trips(spark, tables_dir))
+
+
+def hourly_travel_by_file_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.hourly_travel_by_file_year(geo_trips(spark, tables_dir), zoned_trips(spark, tables_dir))
+
+
+def peak_trips_under_way_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.peak_trips_under_way_by_day(zoned_trips(spark, tables_dir))
+
+
+def poolable_trips_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.poolable_trips_by_zone(zoned_trips(spark, tables_dir))
+
+
+def overcharge_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.overcharge_suspects(zoned_trips(spark, tables_dir))
+
+
+def publish_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published table, read back; rejected trips are written beside it."""
+    base = results_base(spark, "publish_clean_trips")
+    trips, zone_table = zoned_trips(spark, tables_dir), zones(spark, tables_dir)
+    return spark.read.parquet(jobs.publish_clean_trips_job(spark, trips, zone_table, f"{base}/published", f"{base}/rejected"))

@@ -77,3 +77,15 @@ def with_both_zones(
 def known_zone_ids(zones: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The zone ids alone, for semi- and anti-joins."""
     return checked_broadcast(zones.select(F.col("LocationID").alias("_zone_id")).distinct(), max_rows)
+
+
+def with_zone_labels(trips: DataFrame, zones: DataFrame, id_column: str, prefix: str) -> DataFrame:
+    """Every trip with ``<prefix>_borough``, ``<prefix>_zone`` and ``<prefix>_known``, the zone's id.
+
+    All three are null where ``id_column`` has no zone, so no trip is dropped.
+    """
+    labels = zones.select(
+        F.col("LocationID").alias(f"{prefix}_known"), F.col("Borough").alias(f"{prefix}_borough"), F.col("Zone").alias(f"{prefix}_zone")
+    )
+    labels = checked_broadcast(labels)
+    return trips.join(labels, trips[id_column] == labels[f"{prefix}_known"], "left")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.plans import geo as geo_plans
+from farelane.plans import operations
 from farelane.plans import lines as line_plans
 from farelane.plans import sql as sql_plans
 from farelane.plans import zoned as zoned_plans
@@ -173,3 +174,19 @@ def latest_trip_versions_job(spark: SparkSession, trips_path: str, out_path: str
     from farelane.operators.versions import latest_versions
 
     return write_parquet(latest_versions(read_trips(spark, trips_path, "parquet")), out_path, "overwrite")
+
+
+def publish_clean_trips_job(spark: SparkSession, trips: DataFrame, zones: DataFrame, published: str, rejected: str) -> str:
+    """Write publishable trips to ``published`` and the others with their reason to ``rejected``; a rerun replaces both.
+
+    All trips are judged once and written by outcome first, so both tables
+    come from the same judgement. Raises ``RuntimeError`` if a trip is missing.
+    """
+    judged = operations.judged_trips(trips, zones).checkpoint()
+    write_parquet(judged.where(F.col("reason").isNull()).drop("reason"), published, "overwrite")
+    write_parquet(judged.where(F.col("reason").isNotNull()), rejected, "overwrite")
+    written = spark.read.parquet(published).count() + spark.read.parquet(rejected).count()
+    expected = trips.select("trip_id").distinct().count()
+    if written != expected:
+        raise RuntimeError(f"{written} trips written, {expected} delivered")
+    return published
