@@ -4,9 +4,9 @@ A fingerprint has 64 bits, each the majority vote of the hashes of a text's
 word shingles. Two texts are linked when their fingerprints differ in at most
 ``radius`` bits; linked texts form groups.
 
-Fingerprints within the radius agree on at least one of ``radius + 1`` bit
-bands, so only fingerprints that share a band are compared. Inside a band's
-bucket the fingerprints are stored vertically: plane ``k`` holds bit ``k`` of
+The bits are cut into ``radius + 2`` bands. Fingerprints within the radius agree
+on at least two of them, so only fingerprints that share two bands are compared.
+Inside such a bucket the fingerprints are stored vertically: plane ``k`` holds bit ``k`` of
 all of them, 64 to a machine word. Carry-save counters then add one plane of
 differences to 64 distances at a time, and a block is abandoned once every
 distance in it exceeds the radius.
@@ -15,6 +15,7 @@ distance in it exceeds the radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ SEED = 42
 BITS = 64
 #: Fingerprints compared with a bucket at a time; bounds the memory of a task.
 BLOCK = 512
+#: Fingerprints of a bucket above which it is compared in several tasks.
+LOT = 1 << 14
 
 
 def fingerprint(text: str | None, width: int = 4) -> int:
@@ -104,30 +107,42 @@ def bucket_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarra
     for at in range(0, len(values), BLOCK):
         near = within_radius(values[at : at + BLOCK], planes, len(values), radius)
         for row in np.flatnonzero(near.sum(axis=1) > 1):
-            found = np.unique(group[near[row]])
-            if len(found) > 1:
-                group[np.isin(group, found)] = found[0]
+            found = group[near[row]]
+            if found.min() < found.max():
+                group[np.isin(group, found)] = found.min()
     linked = np.flatnonzero(group != np.arange(len(values)))
     return values[linked], values[group[linked]]
 
 
-def _bands(radius: int) -> list[tuple[int, int]]:
-    """Start and width of ``radius + 1`` bands that cover the 64 bits."""
-    edges = [BITS * k // (radius + 1) for k in range(radius + 2)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+def band_masks(radius: int) -> list[int]:
+    """Masks of two bands each, out of ``radius + 2`` that cover the 64 bits, as signed numbers.
+
+    ``radius`` differing bits leave at least two bands alone, so values within
+    the radius agree under one of the masks.
+    """
+    edges = [BITS * k // (radius + 2) for k in range(radius + 3)]
+    bands = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    masks = [a | b for a, b in combinations(bands, 2)]
+    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+
+
+def _in_lots(rows: DataFrame, most: int) -> DataFrame:
+    """Split every bucket of more than ``most`` values into lots, and make each two lots a bucket.
+
+    Any two values of the old bucket still share a new one, but no task has to
+    compare more than about ``2 * most`` values with each other.
+    """
+    large = rows.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > most)
+    rows = rows.join(large, "bucket", "left").withColumn("lots", F.ceil(F.coalesce("n", F.lit(1)) / most))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("bits"), "lots"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)))
+    return rows.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "bits")
 
 
 def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     """Links ``a, b`` among the distinct numbers in ``prints.bits`` that connect all within ``radius`` bits."""
-    keys = [
-        F.struct(
-            F.lit(k).alias("band"),
-            F.shiftrightunsigned("bits", start).bitwiseAND((1 << width) - 1).alias("part"),
-        )
-        for k, (start, width) in enumerate(_bands(radius))
-    ]
-    rows = prints.select("bits").distinct().select(F.explode(F.array(*keys)).alias("key"), "bits")
-    rows = rows.select((F.col("key.band") * F.lit(1 << 40) + F.col("key.part")).alias("bucket"), "bits")
+    keys = [F.xxhash64(F.lit(k), F.col("bits").bitwiseAND(F.lit(mask).cast("long"))) for k, mask in enumerate(band_masks(radius))]
+    rows = prints.select("bits").distinct().select(F.explode(F.array(*keys)).alias("bucket"), "bits")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in whole_buckets(batches):
@@ -135,7 +150,8 @@ def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-    return rows.repartition("bucket").sortWithinPartitions("bucket", "bits").mapInArrow(link, "a long, b long")
+    lots = _in_lots(rows, LOT)
+    return lots.repartition("bucket").sortWithinPartitions("bucket", "bits").mapInArrow(link, "a long, b long")
 
 
 def whole_buckets(batches: Iterator[pa.RecordBatch], least: int = 256) -> Iterator[np.ndarray]:

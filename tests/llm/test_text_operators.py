@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from farelane.llm import decontaminate, quality, repeated_text, simhash, toxicity
+from farelane.llm.components import connected_groups
 
 WORDS = "river stone amber velvet quiet harbor lantern meadow copper winter orchard signal".split()
 
@@ -65,6 +66,22 @@ def test_bit_planes_count_all_distances():
         assert (near == (np.bitwise_count(values[:, None] ^ values[None, :]) <= radius)).all()
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LOT", 20)
+    rng = np.random.default_rng(8)
+    # A chain of close values, most of which share their upper half, and values on their own.
+    values = [int(v) for v in rng.integers(-(1 << 62), 1 << 62, 50)]
+    for _ in range(400):
+        values.append(values[-1] ^ 1 << int(rng.integers(0, 32)) ^ 1 << int(rng.integers(0, 32)))
+    groups = connected_groups(simhash.near_links(spark.createDataFrame([(v,) for v in values], "bits long")))
+    root = {r[0]: r[1] for r in groups.collect()}
+    for a in values:
+        for b in values:
+            if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4:
+                assert root.get(a, a) == root.get(b, b)
+    assert len({root.get(v, v) for v in values}) == 50
+
+
 def _brute_cut(texts, length=50):
     seen, out = set(), {}
     for k, text in enumerate(texts):
