@@ -389,6 +389,17 @@ def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_target(spark, target)
 
 
+def refresh_daily_zone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup date and zone after all daily deliveries (two bounded runs), read back."""
+    from farelane.plans import zone_report
+
+    target = results_base(spark, "daily_zone_report")
+    trips = zoned_trips(spark, tables_dir)
+    zone_report.refresh(spark, trips, target, stop_after=10)
+    zone_report.refresh(spark, trips, target)
+    return zone_report.read_report(spark, target)
+
+
 # ---- running a fleet ------------------------------------------------------------------
 
 

@@ -13,7 +13,8 @@ merging the batches one by one into a single table, whatever the split:
 * a progress log (``<log>``, one row per merged batch) records the last merged
   batch, and a restarted run resumes at the next one.
 
-``compact`` folds all folders into one snapshot when their number grows.
+Trips are seldom delivered again, so all batch folders together are hardly
+larger than the table that they stand for.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def arrival_date_batches(trips: DataFrame) -> Column:
 
 
 def merged_batches(spark: SparkSession, log: str) -> dict[str, set[int]]:
-    """What was merged: per batch key, the states (``_batch_states``) it had; empty before the first run."""
+    """What was merged: per batch key, the states (``batch_states``) it had; empty before the first run."""
     try:
         rows = spark.read.parquet(log).distinct().collect()
     except AnalysisException:
@@ -46,7 +47,7 @@ def merged_batches(spark: SparkSession, log: str) -> dict[str, set[int]]:
     return found
 
 
-def _batch_states(keyed: DataFrame) -> dict[str, int]:
+def batch_states(keyed: DataFrame) -> dict[str, int]:
     """Per batch key, a number that changes when rows are added to the batch."""
     columns = [c for c in keyed.columns if c != "_batch_key"]
     hashed = F.sum(F.xxhash64(*columns).cast("decimal(38,0)")) % (1 << 62)
@@ -126,7 +127,7 @@ def incremental_merge(
     """
     key = arrival_date_batches(deliveries) if batch_key is None else batch_key
     keyed = deliveries.withColumn("_batch_key", key)
-    states = _batch_states(keyed.where(F.col("_batch_key").isNotNull()))
+    states = batch_states(keyed.where(F.col("_batch_key").isNotNull()))
     done = merged_batches(spark, log)
     pending = sorted(k for k, state in states.items() if state not in done.get(k, ()))
     if stop_after is not None:
@@ -145,9 +146,3 @@ def read_target(spark: SparkSession, target: str, id_column: str = "trip_id",
     columns = [c for c in parts.columns if c != BATCH_COLUMN]
     best = F.max_by(F.struct(*[F.col(c) for c in columns]), version_order(order))
     return parts.groupBy(id_column).agg(best.alias("_v")).select("_v.*")
-
-
-def compact(spark: SparkSession, target: str, out: str, id_column: str = "trip_id") -> str:
-    """Write the current target as one snapshot table at ``out``."""
-    read_target(spark, target, id_column).write.mode("overwrite").parquet(out)
-    return out

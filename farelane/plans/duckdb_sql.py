@@ -524,6 +524,27 @@ PARTITION_TRIPS_BY_MONTH = """
 SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month FROM zoned_trips
 """
 
+# The report as of every arrival day; a row last changed on the latest day on which it differed from the day before.
+DAILY_ZONE_REPORT = """
+WITH days AS (
+  SELECT d, row_number() OVER (ORDER BY d) AS n FROM (SELECT DISTINCT CAST(received_at AS DATE) AS d FROM zoned_trips)
+), held AS (
+  SELECT n, d, t.*, row_number() OVER (PARTITION BY n, trip_id ORDER BY received_at DESC, total_amount DESC NULLS LAST,
+         tpep_pickup_datetime NULLS LAST, PULocationID NULLS LAST) AS place
+  FROM days JOIN zoned_trips t ON CAST(received_at AS DATE) <= d
+), report AS (
+  SELECT n, d, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, PULocationID AS zone_id, COUNT(*) AS trips,
+         SUM(COALESCE(CAST(total_amount AS DECIMAL(18,2)), 0)) AS revenue
+  FROM held WHERE place = 1 GROUP BY ALL
+), compared AS (
+  SELECT *, lag(n) OVER w AS n0, lag(trips) OVER w AS trips0, lag(revenue) OVER w AS revenue0
+  FROM report WINDOW w AS (PARTITION BY pickup_date, zone_id ORDER BY n)
+)
+SELECT pickup_date, zone_id, max_by(trips, n) AS trips, CAST(max_by(revenue, n) AS DOUBLE) AS revenue,
+       MAX(CASE WHEN n0 IS NULL OR n0 < n - 1 OR trips <> trips0 OR revenue <> revenue0 THEN d END) AS last_changed
+FROM compared GROUP BY pickup_date, zone_id HAVING MAX(n) = (SELECT MAX(n) FROM days)
+"""
+
 STATEMENTS: dict[str, str] = {
     "partition_trips_by_month": PARTITION_TRIPS_BY_MONTH,
     "incremental_trip_merge": LATEST_TRIP_VERSIONS,
@@ -572,6 +593,7 @@ STATEMENTS: dict[str, str] = {
     "out_of_span_trips": OUT_OF_SPAN_TRIPS,
     "unmatched_zone_ids": UNMATCHED_ZONE_IDS,
     "zone_label_collisions": ZONE_LABEL_COLLISIONS,
+    "refresh_daily_zone_report": DAILY_ZONE_REPORT,
     "latest_trip_versions": LATEST_TRIP_VERSIONS,
     "parse_trip_lines": PARSE_TRIP_LINES,
     "hourly_pickup_centroid_text": HOURLY_PICKUP_CENTROID_FROM_LINES,

@@ -9,17 +9,24 @@ Running aggregates keep one state row per group in the state store and emit
 only the groups a batch changed (update mode); the sink keeps the newest row
 per group. Static zone lookups are broadcast into every micro-batch. No row is
 dropped for lateness unless the job says so.
+
+A job takes what has landed and stops; given ``every`` (such as "1 minute") it
+keeps running and looks for new files that often.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from farelane.functions.money import cents
 from farelane.functions.timeparts import hour_band, hour_of_day, hours_between, instant_wall_clock, wall_clock_instant
 from farelane.operators.lookup import known_zone_ids, with_both_zones, with_zone
+from farelane.operators.merge import arrival_date_batches
 from farelane.operators.versions import latest_versions, version_order
 from farelane.plans import lines as line_plans
 from farelane.plans.zoned import (
@@ -32,12 +39,16 @@ from farelane.plans.zoned import (
     late_rows,
     trip_end_time,
 )
-from farelane.sources.schemas import ZONED_TRIP_COLUMNS
+from farelane.sources.schemas import ZONED_TRIP_COLUMNS, ZONED_TRIPS_SCHEMA
 from farelane.streaming.feeds import (
+    BATCH_COLUMN,
+    batch_writer,
     read_appended,
+    read_if_present,
     read_latest,
     start_append,
     start_batches,
+    triggered,
 )
 
 # Width of the pickup-time windows.
@@ -49,9 +60,8 @@ WATERMARK_DELAY = "2 hours"
 # How far arrival times may trail the newest arrival before an arrival day is final.
 ARRIVAL_WATERMARK_DELAY = "6 hours"
 
-# Exact repeats share every column, received_at included; state for a
-# received_at older than this behind the newest arrival is dropped.
-REPEAT_HORIZON = "1 day"
+# Delivered rows as they are kept to find repeats.
+_DELIVERIES = StructType([*ZONED_TRIPS_SCHEMA.fields, StructField("arrival_day", StringType()), StructField(BATCH_COLUMN, LongType())])
 
 # Quarantine checks of arriving trips, in the order they are applied.
 FEED_QUARANTINE_REASONS = ["bad_pickup_zone", "bad_dropoff_zone", "bad_times", "out_of_span"]
@@ -60,18 +70,18 @@ FEED_QUARANTINE_REASONS = ["bad_pickup_zone", "bad_dropoff_zone", "bad_times", "
 # ---- running aggregates -------------------------------------------------------------
 
 
-def start_night_trips_per_vendor(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_night_trips_per_vendor(feed: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Running count of night pickups (23:00:00 to 06:59:59) per vendor."""
     night = feed.where(hour_band("tpep_pickup_datetime", NIGHT_START, NIGHT_END))
     counts = night.groupBy(F.col("VendorID").alias("vendor_id")).agg(F.count(F.lit(1)).alias("night_trips"))
-    return start_batches(counts, out, checkpoint)
+    return start_batches(counts, out, checkpoint, ["vendor_id"], every)
 
 
 def read_night_trips_per_vendor(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, ["vendor_id"])
 
 
-def start_revenue_by_borough(feed: DataFrame, zones: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_revenue_by_borough(feed: DataFrame, zones: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Running exact sums of the eight fare components per pickup borough.
 
     Sums are kept in cents as decimals in the state; NULL amounts are skipped
@@ -79,7 +89,7 @@ def start_revenue_by_borough(feed: DataFrame, zones: DataFrame, out: str, checkp
     """
     t = with_zone(feed, zones, "PULocationID", "pu", ["Borough"]).withColumnRenamed("pu_borough", "borough")
     sums = t.groupBy("borough").agg(*[F.sum(cents(c)).alias(name) for name, c in REVENUE_COMPONENTS])
-    return start_batches(sums, out, checkpoint)
+    return start_batches(sums, out, checkpoint, ["borough"], every)
 
 
 def read_revenue_by_borough(spark: SparkSession, out: str) -> DataFrame:
@@ -87,7 +97,7 @@ def read_revenue_by_borough(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("borough", *[F.col(name).cast("double").alias(name) for name, _ in REVENUE_COMPONENTS])
 
 
-def start_pickups_per_15min_by_borough(feed: DataFrame, zones: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_pickups_per_15min_by_borough(feed: DataFrame, zones: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Running trip counts per 15-minute pickup window and pickup borough, late rows included."""
     t = with_zone(feed, zones, "PULocationID", "pu", ["Borough"]).withColumnRenamed("pu_borough", "borough")
     w = F.window("tpep_pickup_datetime", WINDOW)
@@ -95,28 +105,28 @@ def start_pickups_per_15min_by_borough(feed: DataFrame, zones: DataFrame, out: s
     counts = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "borough", "trips"
     )
-    return start_batches(counts, out, checkpoint)
+    return start_batches(counts, out, checkpoint, ["window_start", "borough"], every)
 
 
 def read_pickups_per_15min_by_borough(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, ["window_start", "borough"]).select("window_start", "window_end", "borough", "trips")
 
 
-def start_zone_pair_flows(feed: DataFrame, zones: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_zone_pair_flows(feed: DataFrame, zones: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Running counts per directed pair of different zone labels."""
     t = with_both_zones(feed.select("PULocationID", "DOLocationID"), zones, ["Zone"])
     kept = t.where(F.col("pu_zone") != F.col("do_zone"))
     counts = kept.groupBy(F.col("pu_zone").alias("pickup_zone"), F.col("do_zone").alias("dropoff_zone")).agg(
         F.count(F.lit(1)).alias("total_trips")
     )
-    return start_batches(counts, out, checkpoint)
+    return start_batches(counts, out, checkpoint, ["pickup_zone", "dropoff_zone"], every)
 
 
 def read_zone_pair_flows(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, ["pickup_zone", "dropoff_zone"])
 
 
-def start_hourly_centroid_from_lines(feed: DataFrame, header: str | None, out: str, checkpoint: str) -> StreamingQuery:
+def start_hourly_centroid_from_lines(feed: DataFrame, header: str | None, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Running trips and mean pickup position per pickup hour over arriving raw lines.
 
     ``header`` is the file's first line (see ``first_line``); lines equal to
@@ -127,7 +137,7 @@ def start_hourly_centroid_from_lines(feed: DataFrame, header: str | None, out: s
     agg = rows.groupBy(hour_of_day("pickup_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg("lon").alias("avg_lon"), F.avg("lat").alias("avg_lat")
     )
-    return start_batches(agg, out, checkpoint)
+    return start_batches(agg, out, checkpoint, ["hour"], every)
 
 
 def read_hourly_centroid_from_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -143,7 +153,7 @@ def first_line(lines: DataFrame) -> str | None:
 # ---- upserts and appends ----------------------------------------------------------------
 
 
-def start_latest_trip_versions(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_latest_trip_versions(feed: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Merge each micro-batch into a table holding the latest version of each trip.
 
     Each batch writes its own latest version per trip; the table's row for a
@@ -151,24 +161,19 @@ def start_latest_trip_versions(feed: DataFrame, out: str, checkpoint: str) -> St
     so a row replaces the stored one only if it is later by received_at, then
     total_amount, then tip_amount. Replaying a batch rewrites the same rows.
     """
-    return start_batches_stateless(feed, out, checkpoint, latest_versions)
+    return start_batches_stateless(feed, out, checkpoint, latest_versions, every)
 
 
-def start_batches_stateless(feed: DataFrame, out: str, checkpoint: str, per_batch) -> StreamingQuery:
+def start_batches_stateless(
+    feed: DataFrame, out: str, checkpoint: str, per_batch: Callable[[DataFrame], DataFrame], every: str | None = None
+) -> StreamingQuery:
     """Start ``feed`` writing ``per_batch(batch)`` of every micro-batch to ``<out>/batch_id=<n>``."""
-    from farelane.streaming.feeds import batch_writer
-
     write = batch_writer(out)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         write(per_batch(batch), batch_id)
 
-    return (
-        feed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(run)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return triggered(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run), every).start()
 
 
 def read_latest_trip_versions(spark: SparkSession, out: str) -> DataFrame:
@@ -198,15 +203,13 @@ def tag_feed_quarantine(feed: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def start_quarantine_zoned_trips(
-    feed: DataFrame, zones: DataFrame, clean_out: str, quarantine_out: str, checkpoint: str
+    feed: DataFrame, zones: DataFrame, clean_out: str, quarantine_out: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append clean rows to ``clean_out`` and failing rows with a reason to ``quarantine_out``.
 
     Both writes of a micro-batch go to that batch's own folder in each table,
     so a replayed batch replaces exactly what it wrote before.
     """
-    from farelane.streaming.feeds import batch_writer
-
     tagged = tag_feed_quarantine(feed, zones)
     write_clean = batch_writer(clean_out)
     write_quarantine = batch_writer(quarantine_out)
@@ -217,35 +220,44 @@ def start_quarantine_zoned_trips(
         write_quarantine(batch.where(F.col("reason").isNotNull()), batch_id)
         batch.unpersist()
 
-    return (
-        tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run).trigger(availableNow=True).start()
-    )
+    return triggered(tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run), every).start()
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out)
 
 
-def start_late_row_alerts(feed: DataFrame, out: str, checkpoint: str, late_after_hours: float = 24.0) -> StreamingQuery:
+def start_late_row_alerts(feed: DataFrame, out: str, checkpoint: str, late_after_hours: float = 24.0, every: str | None = None) -> StreamingQuery:
     """Append an alert for every row received more than a day after its trip ended."""
-    return start_append(late_rows(feed, late_after_hours), out, checkpoint)
+    return start_append(late_rows(feed, late_after_hours), out, checkpoint, every)
 
 
-def start_drop_repeated_deliveries(feed: DataFrame, out: str, checkpoint: str, horizon: str = REPEAT_HORIZON) -> StreamingQuery:
-    """Append each distinct delivered row once, dropping exact repeats.
+def start_drop_repeated_deliveries(feed: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append each distinct delivered row once, dropping exact repeats however late they come.
 
-    Exact repeats are equal in every column, ``received_at`` included, so
-    the deduplication state for a ``received_at`` can be dropped once the
-    watermark on ``received_at`` has passed it: the state stays bounded by
-    the horizon instead of growing with the feed.
+    Exact repeats are equal in every column, ``received_at`` included, so a
+    micro-batch is compared only with what earlier ones wrote for its own
+    arrival days, and nothing has to be kept in memory between them.
     """
-    arrivals = feed.withColumn("_arrival", wall_clock_instant("received_at")).withWatermark("_arrival", horizon)
-    distinct = arrivals.dropDuplicates([*ZONED_TRIP_COLUMNS, "_arrival"]).drop("_arrival")
-    return start_append(distinct, out, checkpoint)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*ZONED_TRIP_COLUMNS, arrival_date_batches(batch).alias("arrival_day"))
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        held = read_if_present(batch.sparkSession, out, _DELIVERIES)
+        held = held.where(F.col("arrival_day").isin(days) & (F.col(BATCH_COLUMN) < batch_id)).drop(BATCH_COLUMN)
+        new = rows.subtract(held).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        new = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        new.partitionBy("arrival_day", BATCH_COLUMN).parquet(out)
+
+    return triggered(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run), every).start()
+
+
+def read_distinct_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    return read_if_present(spark, out, _DELIVERIES).select(*ZONED_TRIP_COLUMNS)
 
 
 def start_windowed_pickups_with_watermark(
-    feed: DataFrame, out: str, checkpoint: str, delay: str = WATERMARK_DELAY
+    feed: DataFrame, out: str, checkpoint: str, delay: str = WATERMARK_DELAY, every: str | None = None
 ) -> StreamingQuery:
     """15-minute pickup counts emitted once final: when the pickup-time watermark passes the window.
 
@@ -256,7 +268,7 @@ def start_windowed_pickups_with_watermark(
     counts = counts.select(
         instant_wall_clock("w.start").alias("window_start"), instant_wall_clock("w.end").alias("window_end"), "trips"
     )
-    return start_append(counts, out, checkpoint)
+    return start_append(counts, out, checkpoint, every)
 
 
 def start_late_rows_per_day_with_watermark(
@@ -265,6 +277,7 @@ def start_late_rows_per_day_with_watermark(
     checkpoint: str,
     delay: str = ARRIVAL_WATERMARK_DELAY,
     late_after_hours: float = LATE_AFTER_HOURS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Late-arrival counts per pickup date, appended one arrival day at a time once that day is final.
 
@@ -294,7 +307,7 @@ def start_late_rows_per_day_with_watermark(
     counts = counts.select(
         "pickup_date", F.to_date(instant_wall_clock("w.start")).alias("arrival_date"), "rows", "late", "max_lag_hours"
     )
-    return start_append(counts, out, checkpoint)
+    return start_append(counts, out, checkpoint, every)
 
 
 def read_late_rows_per_day(spark: SparkSession, out: str) -> DataFrame:
