@@ -149,11 +149,11 @@ def parse_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_trip_head_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the job (one text line per vendor) and returns the full-precision rows of the same input."""
-    jobs.longest_trip_head_sample_job(
+    """Runs the job, which writes one text line per vendor, and returns its unrounded rows."""
+    _, result = jobs.longest_trip_head_sample_job(
         spark, _path(tables_dir, "trip_lines"), results_base(spark, "longest_trip_head_sample"), fmt="parquet"
     )
-    return line_plans.longest_trip_head_sample(trip_lines(spark, tables_dir))
+    return result
 
 
 # ---- zone-id trips ------------------------------------------------------------------

@@ -113,17 +113,24 @@ def revenue_by_borough_job(spark: SparkSession, trips_csv: str, zones_csv: str,
     return write_single_csv(result, per_run_folder(spark, out_base, "revenue_by_borough"), mode="overwrite")
 
 
-def hourly_pickup_centroid_text_job(spark: SparkSession, lines_path: str, out_base: str) -> str:
-    """Hourly pickup centroid from raw text lines, as one text file of ``hour,lon,lat`` lines."""
-    result = line_plans.hourly_pickup_centroid_text(read_trip_lines(spark, lines_path, "text"))
-    return write_text_lines(result, per_run_folder(spark, out_base, "hourly_pickup_centroid_text"))
+def hourly_pickup_centroid_text_job(spark: SparkSession, lines_path: str, out_base: str) -> tuple[str, DataFrame]:
+    """Hourly pickup centroid from raw text lines, as one text file of ``hour,lon,lat`` lines.
+
+    Returns the file's folder and the unrounded result, which is kept so that
+    the lines are read once for both.
+    """
+    result = line_plans.hourly_pickup_centroid_text(read_trip_lines(spark, lines_path, "text")).persist()
+    return write_text_lines(result, per_run_folder(spark, out_base, "hourly_pickup_centroid_text")), result
 
 
-def longest_trip_head_sample_job(spark: SparkSession, lines_path: str, out_base: str, fmt: str = "text") -> str:
-    """Longest trip per vendor over the file's first 500 lines, one text line per vendor."""
-    result = line_plans.longest_trip_head_sample(read_trip_lines(spark, lines_path, fmt))
+def longest_trip_head_sample_job(spark: SparkSession, lines_path: str, out_base: str, fmt: str = "text") -> tuple[str, DataFrame]:
+    """Longest trip per vendor over the file's first 500 lines, one text line per vendor.
+
+    Returns the written folder and the unrounded result.
+    """
+    result = line_plans.longest_trip_head_sample(read_trip_lines(spark, lines_path, fmt)).persist()
     lines = result.select(line_plans.format_trip_line(result).alias("line"))
-    return write_text_lines(lines, per_run_folder(spark, out_base, "longest_trip_head_sample"))
+    return write_text_lines(lines, per_run_folder(spark, out_base, "longest_trip_head_sample")), result
 
 
 def conform_geo_trips_job(spark: SparkSession, geo_csv: str, out_path: str, mode: str = "overwrite") -> str:

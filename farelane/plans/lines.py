@@ -113,9 +113,9 @@ def head_lines(lines: DataFrame, n: int = HEAD_LINES) -> DataFrame:
     return lines.where(F.col("line_no") <= cutoff)
 
 
-def strict_trip_metrics(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
+def strict_trip_metrics(lines: DataFrame, min_fields: int = MIN_FIELDS, header: Column | None = None) -> DataFrame:
     """Per line that passes the strict checks: vendor, times, km and minutes."""
-    f = _fields(drop_header_lines(lines)).where(F.size("_f") >= min_fields)
+    f = _fields(drop_header_lines(lines, header)).where(F.size("_f") >= min_fields)
     p = f.select(
         parse_int(field("_f", VENDOR)).alias("vendor_id"),
         parse_timestamp_strict(field("_f", PICKUP_TIME)).alias("pickup_time"),
@@ -142,7 +142,7 @@ def strict_trip_metrics(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataF
 
 def longest_trip_head_sample(lines: DataFrame, n: int = HEAD_LINES) -> DataFrame:
     """Longest trip per vendor over the first ``n`` lines of the file, parsed strictly."""
-    metrics = strict_trip_metrics(head_lines(lines, n))
+    metrics = strict_trip_metrics(head_lines(lines, n), header=header_line(lines))
     order = [-F.col("distance_km"), F.col("pickup_time"), F.col("dropoff_time")]
     return best_row_per_group(
         metrics, ["vendor_id"], order, ["distance_km", "duration_minutes", "pickup_time", "dropoff_time"]

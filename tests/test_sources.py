@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.plans import jobs
 from farelane.plans import lines as line_plans
 from farelane.sources.readers import read_csv_declared, read_lines
 from farelane.sources.schemas import ZONED_TRIPS_SCHEMA
@@ -63,3 +64,15 @@ def test_text_lines_drop_nulls(spark, workdir):
     df = spark.createDataFrame([("a",), (None,), ("b",)], "line string")
     out = write_text_lines(df, os.path.join(workdir, "t"))
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["a", "b"]
+
+
+def test_line_jobs_write_what_they_return(spark, workdir):
+    trip = "1,2015-01-05 10:0{0}:00,2015-01-05 10:30:00,1,2.5,-73.{0},40.7,1,N,-73.8,40.{0},1,9.0,1.0,10.0"
+    with open(f"{workdir}/trips.csv", "w") as f:
+        f.write("\n".join(["header,of,the,file", *[trip.format(k) for k in range(1, 4)], "header,of,the,file", "short,line"]))
+    folder, rows = jobs.hourly_pickup_centroid_text_job(spark, f"{workdir}/trips.csv", workdir)
+    assert [r.value for r in spark.read.text(folder).collect()] == [r.line for r in rows.collect()] == ["10,-73.200000,40.700000"]
+    folder, rows = jobs.longest_trip_head_sample_job(spark, f"{workdir}/trips.csv", workdir)
+    (line,), (row,) = [r.value for r in spark.read.text(folder).collect()], rows.collect()
+    assert line == f"1,{row.distance_km:.6f},{row.duration_minutes:.6f},{row.pickup_time},{row.dropoff_time}"
+    assert row.distance_km > 0 and row.duration_minutes in (27, 28, 29)
