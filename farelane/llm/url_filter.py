@@ -19,6 +19,9 @@ from farelane.llm.storage import written
 #: Verdict and rule: a host, which stands for its subdomains too, and the start of a path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+#: Trust and distrust are exact to this amount.
+PRECISION = 1e-9
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#\"'\s>]+)"
@@ -44,24 +47,35 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.7, least: float = 0.02, max_rounds: int = 40) -> DataFrame:
-    """Personalised PageRank from several kinds of seeds at once: ``kind, host, mass``.
+def _blocked(distrust: Column, trust: Column, least: float) -> Column:
+    return (distrust >= least) & (distrust > trust)
+
+
+def spread(seeds: DataFrame, edges: DataFrame, least: float, damping: float = 0.7, max_rounds: int = 200) -> DataFrame:
+    """Personalised PageRank from trusted and distrusted seeds at once: ``host, trust, distrust``.
 
     ``seeds`` (``kind, host``) start with a mass of 1 each; every round passes
     ``damping`` of what arrived in the last one along ``edges`` (``kind, src,
-    dst, share``). It ends once less than ``least`` of the seeds' mass moves.
+    dst, share``). It ends once all the mass that can still arrive, were it to
+    reach a single host, would neither block nor clear any host; amounts below
+    ``PRECISION`` count as nothing. Raises ``RuntimeError`` if ``max_rounds``
+    don't suffice.
     """
-    flow = written(seeds.select("kind", "host", F.lit(1.0).alias("mass")), "host-flow")
-    total, start = flow, flow.count()
+    state = written(seeds.select("kind", "host", F.lit(1.0).alias("moving"), F.lit(1.0).alias("mass")), "host-mass")
+    of_kind = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind)
     for _ in range(max_rounds):
-        onward = flow.join(edges, (flow.kind == edges.kind) & (flow.host == edges.src))
-        onward = onward.select(flow.kind, F.col("dst").alias("host"), (F.col("mass") * F.col("share") * damping).alias("mass"))
-        flow = written(onward.groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host-flow")
-        moving = flow.agg(F.sum("mass")).first()[0] or 0.0
-        total = total.unionByName(flow)
-        if moving <= least * start:
-            break
-    return total.groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+        scores = state.groupBy("host").agg(of_kind("trust"), of_kind("distrust"))
+        moving = {r[0]: r[1] * damping / (1 - damping) for r in state.groupBy("kind").agg(F.sum("moving")).collect()}
+        trust, distrust = (F.lit(moving.get(kind, 0.0)) for kind in ("trust", "distrust"))
+        at_worst = _blocked(F.col("distrust") + distrust, F.col("trust"), least)
+        at_best = _blocked(F.col("distrust"), F.col("trust") + trust, least)
+        if max(moving.values(), default=0.0) < PRECISION or scores.where(at_worst != at_best).isEmpty():
+            return scores
+        flow = state.where("moving > 0").join(edges.withColumnRenamed("src", "host"), ["kind", "host"])
+        flow = flow.select("kind", F.col("dst").alias("host"), (F.col("moving") * F.col("share") * damping).alias("moving"))
+        both = flow.withColumn("mass", F.col("moving")).unionByName(state.withColumn("moving", F.lit(0.0)))
+        state = written(both.groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("mass").alias("mass")), "host-mass")
+    raise RuntimeError(f"trust and distrust still decide hosts after {max_rounds} rounds")
 
 
 def judged_pages(
@@ -72,8 +86,9 @@ def judged_pages(
     ``rule`` is null where no rule fits; then the verdict is ``block`` if the
     host's distrust is at least ``least`` and exceeds its trust, else
     ``allow``. A host is a seed of trust (distrust) if rules allow (block)
-    more than half of its pages. Links within a host say nothing and are left
-    out; repeated links between two hosts count by how often they occur.
+    more than half of its pages; a host that is linked to but has no page here
+    is one if a rule decides its root page. Links within a host say nothing and
+    are left out; repeated links between two hosts count by how often they occur.
     """
     parts = pages.select(
         F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"), F.col(html_col).alias("html")
@@ -84,21 +99,23 @@ def judged_pages(
         F.avg((F.coalesce(verdict, F.lit("")) == "allow").cast("double")).alias("allowed"),
         F.avg((F.coalesce(verdict, F.lit("")) == "block").cast("double")).alias("blocked"),
     )
-    seeds = hosts.select("host", F.when(F.col("allowed") > 0.5, "trust").when(F.col("blocked") > 0.5, "distrust").alias("kind")).where("kind is not null")
     targets = F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))
     links = parts.where("host != ''").select(F.col("host").alias("src"), targets.alias("dst"))
     links = links.withColumn("dst", F.translate("dst", _UPPER, _LOWER))
     links = written(links.where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("n")), "host-links")
+    unseen = links.select(F.col("dst").alias("host")).distinct().join(hosts, "host", "left_anti")
+    unseen = unseen.withColumn("verdict", matching_rule(F.col("host"), F.lit("/"), rules)["verdict"])
+    hosts = hosts.unionByName(
+        unseen.select("host", (F.col("verdict") == "allow").cast("double").alias("allowed"), (F.col("verdict") == "block").cast("double").alias("blocked"))
+    )
+    seeds = hosts.select("host", F.when(F.col("allowed") > 0.5, "trust").when(F.col("blocked") > 0.5, "distrust").alias("kind")).where("kind is not null")
     both = links.select(F.lit("trust").alias("kind"), "src", "dst", "n").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
     )
     out = written(both.groupBy("kind", "src").agg(F.sum("n").alias("all")), "host-degrees")
     edges = written(both.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("n") / F.col("all")).alias("share")), "host-edges")
-    scores = spread(seeds, edges).groupBy("host").agg(
-        F.sum(F.when(F.col("kind") == "trust", F.col("mass")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("kind") == "distrust", F.col("mass")).otherwise(0.0)).alias("distrust"),
-    )
-    bad = written(scores.where((F.col("distrust") >= least) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("by_links")), "blocked-hosts")
+    bad = spread(seeds, edges, least).where(_blocked(F.col("distrust"), F.col("trust"), least))
+    bad = written(bad.select("host", F.lit("block").alias("by_links")), "blocked-hosts")
     return ruled.drop("html").join(bad, "host", "left").select(
         id_col, "host", "path", F.col("found.rule").alias("rule"), F.coalesce(verdict, "by_links", F.lit("allow")).alias("verdict")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from farelane.llm import chat_tree, main_text, mixing, nearest, url_filter
@@ -56,6 +57,21 @@ def test_url_rules_and_links(spark):
     assert url_filter.judged_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_distrust_spreads_however_many_seeds_there_are(spark):
+    link = lambda host: f'<a href="https://{host}/">t</a>'
+    # far.io links to near.io, which links to a blocked host without a page; the other hosts have no links.
+    pages = [(0, "http://far.io/", link("near.io")), (1, "http://near.io/", link("spam.net"))]
+    pages += [(k, f"http://h{k}.org/fr/", "") for k in range(2, 200)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id for r in url_filter.judged_pages(rows).where("verdict = 'block'").collect()} == {0, 1}
+    ring = spark.createDataFrame([("distrust", "a", "b", 1.0), ("distrust", "b", "a", 1.0)], "kind string, src string, dst string, share double")
+    seeds = spark.createDataFrame([("distrust", "a"), ("trust", "b")], "kind string, host string")
+    # b is only more distrusted than trusted once its second share has come around.
+    assert {r.host for r in url_filter.spread(seeds, ring, 0.01).where("distrust > trust").collect()} == {"a", "b"}
+    with pytest.raises(RuntimeError):
+        url_filter.spread(seeds, ring, 0.01, max_rounds=1)
+
+
 def test_nearest_is_exact(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(k, rng.normal(0, 0.3, 16).tolist()) for k in range(400)]
