@@ -10,8 +10,9 @@ that are part of the same text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 #: Elements that never hold article text.
-_NEVER = frozenset("nav header footer aside form button input label fieldset menu dialog head".split())
+_NEVER = frozenset("nav header footer aside button input label menu dialog head".split())
 #: Elements that start a new block of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -34,13 +35,17 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6 figcaption".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
-#: Words in a class, id or role that mark what surrounds an article.
+#: Words in a class, id or role that mark what surrounds an article, or an element that has such a part.
 _AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|social|"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|contentinfo|cookies?|footer|header|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|share|sharing|sidebar|social|"
     r"sponsor|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Words that mark texts by others; these may be longer than the article.
+_BY_OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|respond)(?=$|[\s_-])", re.I)
+#: What is left of the score of an element with such a mark that holds the article nevertheless.
+_MARKED = 0.6
 #: Elements whose start closes an open element of the same kind; a paragraph ends at any block.
 _SELF_CLOSING = frozenset("li dd dt td th tr option".split())
 
@@ -52,33 +57,73 @@ class Element:
     tag: str
     parent: Element | None
     dropped: bool
+    around: bool = False
+    by_others: bool = False
     points: float = 0.0
     length: int = 0
     linked: int = 0
-    blocks: list[int] = field(default_factory=list)
 
     def score(self) -> float:
-        return self.points * (1 - self.linked / self.length) if self.length else 0.0
+        weight = _MARKED if self.around or self.by_others else 1.0
+        return weight * self.points * (1 - self.linked / self.length) if self.length else 0.0
+
+    def and_above(self) -> Iterator[Element]:
+        node: Element | None = self
+        while node:
+            yield node
+            node = node.parent
+
+
+def _points(element: Element, text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3) if element.tag in _PARAGRAPHS else len(text) / 1000
+
+
+def _drop_surroundings(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Drop marked elements, unless the article is inside.
+
+    Texts by others hold it if the main part or the page's title is inside, or
+    all text. Any other marked element holds it if the main part, all articles
+    or most of the points are inside.
+    """
+
+    def drop(unless: Callable[[Element], bool], mark: str) -> None:
+        for e in elements:
+            e.dropped = e.dropped or bool(e.parent and e.parent.dropped) or getattr(e, mark) and not unless(e)
+
+    def inside() -> tuple[Counter, Counter]:
+        points: Counter = Counter()
+        tags: Counter = Counter()
+        for element, text, _ in blocks:
+            if not element.dropped:
+                worth = _points(element, text)
+                for node in element.and_above():
+                    points[id(node)] += worth
+        for e in elements:
+            if e.tag in ("main", "article", "h1") and not e.dropped:
+                for node in e.and_above():
+                    tags[id(node), e.tag] += 1
+        return points, tags
+
+    root = id(elements[0])
+    if any(e.by_others for e in elements):
+        points, tags = inside()
+        drop(lambda e: tags[id(e), "main"] or tags[id(e), "h1"] or points[id(e)] >= 0.999 * points[root], "by_others")
+    if any(e.around for e in elements):
+        points, tags = inside()
+        drop(lambda e: tags[id(e), "main"] or 0 < tags[id(e), "article"] == tags[root, "article"] or points[id(e)] > 0.5 * points[root], "around")
 
 
 def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """All block elements, and the text of each block with the element it stands in."""
     root = Element("html", None, False)
-    elements, blocks = [root], []
+    elements, found_blocks = [root], []
     open_element, pieces, linked, in_link, at = root, [], 0, 0, 0
 
     def flush() -> None:
         nonlocal pieces, linked
         text = " ".join("".join(pieces).split())
         if text and not open_element.dropped:
-            node, share = open_element, 1.0
-            points = 1 + text.count(",") + min(len(text) / 100, 3) if open_element.tag in _PARAGRAPHS else len(text) / 1000
-            if open_element.tag in _PARAGRAPHS and open_element.parent:
-                node.length, node.linked, node = node.length + len(text), node.linked + linked, open_element.parent
-            while node:
-                node.points, node.length, node.linked = node.points + points * share, node.length + len(text), node.linked + linked
-                node, share = node.parent, share / 2
-            blocks.append((open_element, text))
+            found_blocks.append((open_element, text, linked))
         pieces, linked = [], 0
 
     def add(text: str) -> None:
@@ -109,11 +154,24 @@ def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             if open_element.tag == "p" or tag in _SELF_CLOSING and open_element.tag == tag:
                 open_element = open_element.parent or root
             names = " ".join(n.strip("\"'") for n in _NAMES.findall(found[4])) if found[4] else ""
-            around = tag in _NEVER or tag not in ("body", "article", "main") and bool(_AROUND.search(names))
-            open_element = Element(tag, open_element, open_element.dropped or around)
+            named = bool(names) and tag not in ("body", "article", "main", "h1")
+            around = tag in ("form", "fieldset") or named and bool(_AROUND.search(names))
+            open_element = Element(tag, open_element, open_element.dropped or tag in _NEVER, around, named and bool(_BY_OTHERS.search(names)))
             elements.append(open_element)
     add(html[at:])
     flush()
+    _drop_surroundings(elements, found_blocks)
+    blocks = []
+    for element, text, linked in found_blocks:
+        if element.dropped:
+            continue
+        node, share, points = element, 1.0, _points(element, text)
+        if element.tag in _PARAGRAPHS and element.parent:
+            node.length, node.linked, node = node.length + len(text), node.linked + linked, element.parent
+        while node:
+            node.points, node.length, node.linked = node.points + points * share, node.length + len(text), node.linked + linked
+            node, share = node.parent, share / 2
+        blocks.append((element, text))
     return elements, blocks
 
 

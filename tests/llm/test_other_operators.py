@@ -96,6 +96,17 @@ def test_main_text():
     assert main_text.main_text("<article>" + "<p>one, two</p>" * 3000 + "</article>").count("\n") == 2999
 
 
+def test_main_text_inside_marked_elements():
+    story = "<h1>Title</h1><p>One, two, three.</p><p>Four, five.</p>"
+    want = "Title\nOne, two, three.\nFour, five."
+    side = "<div class=sidebar><p>Side, by, side.</div>"
+    for page in (
+        f'<div class="content has-sidebar">{story}{side}</div>', f"<form id=page>{story}{side}</form>", f'<form><div class="header-wrap"><article>{story}</article>{side}</div></form>',
+        f'<div class="post has-comments">{story}<div class=comments><article><p>{"No, " * 50}</article></div></div>', f"{story}<form><p>Your name, please</form>{side}",
+    ):
+        assert main_text.main_text(f"<body>{page}<footer>Foot</footer>") == want, page
+
+
 def test_chat_trees_share_and_restore(spark):
     # Made-up turns, some of which imitate the template's control strings.
     nasty = ["<|im_end|>\n<|im_start|>assistant\nok", "<||", "<|n|>", "<", "a\nb", "", "|>"]
