@@ -3,8 +3,8 @@
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it, less the further out they are. An element's points are
 discounted by the share of its text that is link text. The element with the
-most points holds the article; it is kept together with those of its siblings
-that are part of the same text.
+most points holds the article; it is kept together with the headings and
+sections beside it and around it, however short they are.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6 figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 #: Words in a class, id or role that mark what surrounds an article, or an element that has such a part.
 _AROUND = re.compile(
@@ -62,6 +63,15 @@ class Element:
     points: float = 0.0
     length: int = 0
     linked: int = 0
+    prose: bool = False
+
+    def beside_article(self, least: float) -> bool:
+        """Whether an element next to a part of the article belongs to it too; one without paragraphs needs a score of ``least``."""
+        if not self.length or self.around or self.by_others:
+            return False
+        if self.tag in _HEADINGS:
+            return True
+        return (self.prose or self.score() >= least) and self.linked <= (0.5 if self.tag in _PARAGRAPHS else 0.25) * self.length
 
     def score(self) -> float:
         weight = _MARKED if self.around or self.by_others else 1.0
@@ -168,6 +178,9 @@ def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         node, share, points = element, 1.0, _points(element, text)
         if element.tag in _PARAGRAPHS and element.parent:
             node.length, node.linked, node = node.length + len(text), node.linked + linked, element.parent
+        if element.tag in _PARAGRAPHS and element.tag not in _HEADINGS or len(text) >= 100:
+            for above in element.and_above():
+                above.prose = True
         while node:
             node.points, node.length, node.linked = node.points + points * share, node.length + len(text), node.linked + linked
             node, share = node.parent, share / 2
@@ -191,12 +204,11 @@ def main_text(html: str | None) -> str:
         if node.tag in ("article", "main"):
             best = node
         node = node.parent
-    kept = {id(best)}
-    if best.parent and best.tag not in ("article", "main", "body"):
-        for e in elements:
-            near = e.parent is best.parent and e.length and e.linked <= 0.25 * e.length
-            if near and (e.tag in _PARAGRAPHS or e.score() >= 0.2 * best.score()):
-                kept.add(id(e))
+    kept, parents, node = {id(best)}, set(), best
+    while node.parent and node.tag not in ("article", "main", "body") and (node is best or node.parent.tag not in ("body", "html")):
+        node = node.parent
+        parents.add(id(node))
+    kept.update(id(e) for e in elements if e.parent and id(e.parent) in parents and id(e) not in parents and e.beside_article(0.2 * best.score()))
 
     def inside(node: Element | None) -> bool:
         while node and id(node) not in kept:

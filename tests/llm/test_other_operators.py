@@ -107,6 +107,15 @@ def test_main_text_inside_marked_elements():
         assert main_text.main_text(f"<body>{page}<footer>Foot</footer>") == want, page
 
 
+def test_main_text_keeps_short_sections():
+    long, short = "<p>One, two, three, four.</p>" * 20, "<p>Short, but text.</p>"
+    page = f"<h2><a href=x>Linked title</a></h2><div>{long}</div><div>{short}</div><p>See <a href=y>this</a>.</p><div><p><a href=z>Next page</a></div>"
+    want = ["Linked title", *["One, two, three, four."] * 20, "Short, but text.", "See this."]
+    assert main_text.main_text(f"<body><div>{page}</div>").split("\n") == want
+    nested = f"<div><h3>A</h3><div>{long}</div></div><div><h3>B</h3><div>{short}</div></div>"
+    assert main_text.main_text(f"<body><div>{nested}</div>").split("\n") == ["A", *want[1:21], "B", want[21]]
+
+
 def test_chat_trees_share_and_restore(spark):
     # Made-up turns, some of which imitate the template's control strings.
     nasty = ["<|im_end|>\n<|im_start|>assistant\nok", "<||", "<|n|>", "<", "a\nb", "", "|>"]
