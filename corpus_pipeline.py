@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm import decontaminate, mixing, quality, repeated_text, simhash
 from farelane.llm.queries import LANGUAGE_WEIGHTS, LEAST_QUALITY, mix_levels, table
+from farelane.llm.row_keys import with_row_key
 from farelane.llm.storage import written
 
 
@@ -22,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep one document of every group of near-duplicates, the one with the smallest id."""
     return simhash.first_of_each_group(docs)
 
 
@@ -39,8 +40,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of the mix, once per epoch, with ``epoch`` and ``tokens_taken``."""
-    mix = mixing.mixed(docs, mix_levels(), LANGUAGE_WEIGHTS).select("doc_id", "epoch", "tokens_taken")
-    return docs.join(mix, "doc_id").select(*docs.columns, "epoch", "tokens_taken")
+    rows = with_row_key(docs, "doc_id")
+    mix = mixing.mixed(rows, mix_levels(), LANGUAGE_WEIGHTS, id_col="_key").select("_key", "epoch", "tokens_taken")
+    return rows.join(mix, "_key").select(*docs.columns, "epoch", "tokens_taken")
 
 
 STAGES = [

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from farelane.llm.row_keys import with_row_key
 from farelane.llm.storage import written
 
 WINDOW = 10
@@ -259,6 +260,7 @@ def benchmark_hits(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` in which no benchmark window occurs; all columns stay."""
-    hit = benchmark_hits(docs, benchmark, id_col, text_col).where("n_hit > 0").select(id_col)
-    return docs.join(hit, id_col, "left_anti").select(*docs.columns)
+    """Rows of ``docs`` in which no benchmark window occurs; all columns stay. Ids may repeat or be null."""
+    rows = with_row_key(docs, id_col)
+    hit = benchmark_hits(rows, benchmark, "_key", text_col).where("n_hit > 0").select("_key")
+    return rows.join(hit, "_key", "left_anti").select(*docs.columns)

@@ -30,6 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.llm.row_keys import ids_are_unique, numbered, with_row_key
 from farelane.llm.storage import written
 
 GRAM = 16
@@ -365,12 +366,22 @@ def repeats_removed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     string of ``length`` bytes (17 or more) that also starts in
     a document with a smaller id; it need not be valid UTF-8. ``n_spans``
     counts the maximal removed runs. Repeats within one document stay, and so
-    does the document with the smallest id. Ids are whole numbers and unique;
-    null texts are empty.
+    does the document with the smallest id. Ids are whole numbers. Rows with
+    the same id are documents of their own, the first row being the smallest;
+    null ids are larger than all others. Null texts are empty.
     """
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    if ids_are_unique(docs, "id"):
+        return _cut_rows(docs, length)
+    rows = numbered(docs, "id", "_key")
+    cut = _cut_rows(rows.select(F.col("_key").alias("id"), "text"), length).withColumnRenamed("id", "_key")
+    return rows.select("_key", "id").join(cut, "_key").drop("_key")
+
+
+def _cut_rows(docs: DataFrame, length: int) -> DataFrame:
+    """``repeats_removed`` for rows ``id, text`` with unique ids."""
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM}")
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     homes = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     hashes = docs.mapInArrow(_hashes_of(homes, length), _MOVE)
     shared = written(_moved(hashes).mapInArrow(_shared_hashes, _MOVE), "shared-hashes")
@@ -392,7 +403,8 @@ def texts_without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str
             texts = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(1)], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["_id", "_kept"])
 
-    cut = repeats_removed(docs, id_col, text_col, length).where("n_removed < n_bytes or n_bytes = 0")
+    rows = with_row_key(docs, id_col)
+    cut = _cut_rows(rows.select(F.col("_key").cast("long").alias("id"), F.col(text_col).alias("text")), length).where("n_removed < n_bytes or n_bytes = 0")
     kept = cut.select("id", "kept").mapInArrow(decode, "_id long, _kept string")
-    rest = docs.drop(text_col).join(kept, F.col(id_col) == F.col("_id"))
+    rest = rows.drop(text_col).join(kept, F.col("_key") == F.col("_id"))
     return rest.select(*[F.col("_kept").alias(c) if c == text_col else F.col(c) for c in docs.columns])

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.components import connected_groups
+from farelane.llm.row_keys import with_row_key
 from farelane.llm.storage import written
 
 SEED = 42
@@ -201,7 +202,12 @@ def near_duplicate_groups(
 def first_of_each_group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, radius: int = 4
 ) -> DataFrame:
-    """Rows of ``docs`` whose id is the smallest of its near-duplicate group; all columns stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, width, radius)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(later, id_col, "left_anti").select(*docs.columns)
+    """The row with the smallest id of every near-duplicate group; all columns stay.
+
+    Exactly one row of a group is kept, also where ids repeat; a null id is
+    larger than any other.
+    """
+    rows = with_row_key(docs, id_col)
+    groups = near_duplicate_groups(rows, "_key", text_col, width, radius)
+    later = groups.where(F.col("_key") != F.col("component_id")).select("_key")
+    return rows.join(later, "_key", "left_anti").select(*docs.columns)

@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farelane.llm import decontaminate, quality, repeated_text, simhash, toxicity
 from farelane.llm.components import connected_groups
 
@@ -108,6 +109,23 @@ def test_repeated_text(spark):
     assert {r[0] for r in rest.collect()} == {k for k, v in got.items() if v[1] < v[0] or not v[0]}
 
 
+def test_stages_with_repeated_and_missing_ids(spark, tmp_path):
+    a, b, c, d, e = (_prose(k, 60) for k in range(20, 25))
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, d), (None, a), (2, e), (2, b)]
+    docs = spark.createDataFrame([(k, t, "en", "web1") for k, t in rows], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([("x", c)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    once = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in once.collect()) == sorted([(1, a), (1, b), (0, c), (0, d), (2, e)])
+    cut = corpus_pipeline.cut_repeated_text(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in cut.collect()) == sorted([a, b, c, d, e])
+    clean = corpus_pipeline.drop_benchmark_text(spark, once, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted([a, b, d, e])
+    mix = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).groupBy("text", "epoch").count().collect()
+    assert mix and all(r["count"] <= sum(t == r.text for _, t in rows) for r in mix)
+    removed = repeated_text.repeats_removed(docs).collect()
+    assert sorted((r.id or 0, r.n_removed > 0) for r in removed) == [(0, False), (0, False), (0, True), (1, False), (1, False), (1, True), (2, False), (2, True)]
+
+
 def test_texts_longer_than_a_block(monkeypatch):
     monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 700)
     text = _prose(9, 900).encode()
