@@ -1,9 +1,9 @@
-"""Exact nearest vectors by inner product with a vector-approximation file.
+"""Exact nearest vectors by inner product with bounds from a vector approximation.
 
-Vectors are kept twice: exactly, and as cells of a coarse grid. A scan over
-the cells bounds the inner product of every vector with every query. The
-vectors with the best bounds are then read exactly, which makes a k-th score
-certain, and after them only those whose bound can still reach it.
+Every block of vectors is also put into cells of a coarse grid, which bound the
+inner product of each vector with each query. The exact products of the vectors
+with the best bounds make a k-th score certain; after them only those are
+computed whose bound can still reach it.
 
 Queries come in chunks of bounded size that every task holds; the vectors are
 never moved.
