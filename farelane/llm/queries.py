@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm import decontaminate, main_text, mixing, nearest, quality, repeated_text, simhash, toxicity, url_filter
+from farelane.llm import byte_bpe, decontaminate, main_text, mixing, nearest, quality, repeated_text, simhash, token_links, toxicity, url_filter
 from farelane.llm.labelled import held_out
 
 #: Documents scored lower are rejected.
@@ -86,3 +86,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     return main_text.extracted(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document, with digests of its token ids and of what they decode to."""
+    rows = byte_bpe.decoded(byte_bpe.encoded(table(spark, tables_dir, "documents")))
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how well the corpus supports its links."""
+    links = token_links.with_support(token_links.aligned(table(spark, tables_dir, "documents")))
+    return links.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
