@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.plans import geo as geo_plans
-from farelane.plans import jobs
+from farelane.plans import idle_taxis, jobs
 from farelane.plans import lines as line_plans
 from farelane.plans import operations
 from farelane.plans import sql as sql_plans
@@ -76,6 +76,10 @@ def trip_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo_plans.limit_rows(geo_trips(spark, tables_dir))
+
+
 def longest_trip_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded longest trip per vendor: SQL job over a view, CSV result read back."""
     folder = jobs.longest_trip_rounded_job(
@@ -403,6 +407,14 @@ def refresh_daily_zone_report(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---- running a fleet ------------------------------------------------------------------
 
 
+def rebalance_idle_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return idle_taxis.rebalance_idle_taxis(zoned_trips(spark, tables_dir))
+
+
+def last_dropoff_before_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return idle_taxis.last_dropoff_before_pickup(zoned_trips(spark, tables_dir))
+
+
 def revenue_restatement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.revenue_restatement_by_day(zoned_trips(spark, tables_dir))
 

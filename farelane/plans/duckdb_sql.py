@@ -208,6 +208,14 @@ WHERE hour(tpep_pickup_datetime) >= 23 OR hour(tpep_pickup_datetime) < 7
 GROUP BY 1 ORDER BY night_trips DESC, vendor_id NULLS LAST
 """
 
+LAST_DROPOFF_BEFORE_PICKUP = """
+WITH one AS (SELECT DISTINCT trip_id, PULocationID AS pu, DOLocationID AS dz, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM zoned_trips)
+SELECT p.trip_id, p.pu AS pickup_id, p.a AS pickup_time, max(d.b) AS last_dropoff, epoch(p.a - max(d.b)) / 60 AS wait_minutes
+FROM (SELECT *, row_number() OVER () AS n FROM one WHERE pu IS NOT NULL) p
+LEFT JOIN one d ON d.dz = p.pu AND d.b <= p.a AND d.trip_id <> p.trip_id
+GROUP BY n, p.trip_id, p.pu, p.a
+"""
+
 ZONE_PAIR_FLOWS = """
 SELECT pu.Zone AS pickup_zone, dz.Zone AS dropoff_zone, count(*) AS total_trips
 FROM zoned_trips t
@@ -568,6 +576,7 @@ STATEMENTS: dict[str, str] = {
     "quarantine_geo_rows": QUARANTINE_GEO_ROWS,
     "same_borough_trips": SAME_BOROUGH_TRIPS,
     "night_trips_per_vendor": NIGHT_TRIPS_PER_VENDOR,
+    "last_dropoff_before_pickup": LAST_DROPOFF_BEFORE_PICKUP,
     "zone_pair_flows": ZONE_PAIR_FLOWS,
     "zone_pair_flows_top5": ZONE_PAIR_FLOWS_TOP5,
     "revenue_by_borough": REVENUE_BY_BOROUGH,

@@ -336,3 +336,14 @@ def valid_pickups(geo: DataFrame) -> DataFrame:
     """Pickup positions that parse, are non-zero and lie in range, as ``lon, lat`` doubles."""
     p = _parsed_core(geo).where(_nonzero("pu_lon", "pu_lat") & in_coord_range("pu_lon", "pu_lat"))
     return p.select(F.col("pu_lon").alias("lon"), F.col("pu_lat").alias("lat"))
+
+
+def limit_rows(trips: DataFrame, k: int = 5) -> DataFrame:
+    """Any ``k`` rows of ``trips`` as they are, or all if there are fewer.
+
+    The rows are taken from the first partition that has them, and further
+    ones are opened only while rows are missing; a plain ``limit`` would start
+    a task for every partition once its result is written or counted. They
+    pass through the driver, so ``k`` is meant for previews.
+    """
+    return trips.sparkSession.createDataFrame(trips.take(k), trips.schema)
