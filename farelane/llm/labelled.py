@@ -11,6 +11,17 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
 
 
+def usable_labels(labels: DataFrame, label: str, id_col: str = "doc_id") -> DataFrame:
+    """``id_col, label`` of the ids that models may learn from: not held out, labelled, and without contradicting labels."""
+    one = labels.where(F.col(label).isin(0, 1)).where(~held_out(id_col)).groupBy(id_col).agg(F.min(label).alias(label), F.max(label).alias("_high"))
+    return one.where(F.col(label) == F.col("_high")).drop("_high")
+
+
+def class_totals(labels: DataFrame, label: str, id_col: str = "doc_id") -> dict[int, int]:
+    """How many usable labels each class has."""
+    return {r[0]: r[1] for r in usable_labels(labels, label, id_col).groupBy(label).count().collect()}
+
+
 def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -20,8 +31,7 @@ def training_sample(
     run. Held-out ids, rows without a label and ids with contradicting labels
     are left out.
     """
-    one = labels.where(F.col(label).isNotNull()).groupBy(id_col).agg(F.min(label).alias(label), F.max(label).alias("_high"))
-    one = one.where(F.col(label) == F.col("_high")).drop("_high").where(~held_out(id_col))
+    one = usable_labels(labels, label, id_col)
     picked = None
     for value in (0, 1):
         part = one.where(F.col(label) == value).orderBy(F.xxhash64(F.col(id_col)), id_col).limit(per_class)

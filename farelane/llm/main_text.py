@@ -4,14 +4,19 @@ Every paragraph earns points for its length and its commas and passes them to
 the elements around it, less the further out they are. An element's points are
 discounted by the share of its text that is link text. The element with the
 most points holds the article; it is kept together with the headings and
-sections beside it and around it, however short they are.
+sections beside it and around it, however short they are. Articles that stand
+side by side are all kept. A header inside an article is left out like the
+page's own, as it tells who wrote what and when.
+
+Elements are listed in page order, parents before what is in them, so sums over
+the tree take one pass over the list, however deep a page nests.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -47,8 +52,13 @@ _AROUND = re.compile(
 _BY_OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|respond)(?=$|[\s_-])", re.I)
 #: What is left of the score of an element with such a mark that holds the article nevertheless.
 _MARKED = 0.6
-#: Elements whose start closes an open element of the same kind; a paragraph ends at any block.
-_SELF_CLOSING = frozenset("li dd dt td th tr option".split())
+#: Elements that may lack a closing tag, and the open ones that their start closes; a paragraph ends at any block.
+_CLOSES = {
+    "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+    "tbody": {"td", "th", "tr", "tbody", "thead"}, "tfoot": {"td", "th", "tr", "tbody", "thead"},
+}
+#: Lists and tables, inside which such a start closes nothing further out.
+_ENCLOSING = frozenset("table ul ol menu dl body html".split())
 
 
 @dataclass
@@ -77,50 +87,47 @@ class Element:
         weight = _MARKED if self.around or self.by_others else 1.0
         return weight * self.points * (1 - self.linked / self.length) if self.length else 0.0
 
-    def and_above(self) -> Iterator[Element]:
-        node: Element | None = self
-        while node:
-            yield node
-            node = node.parent
-
-
 def _points(element: Element, text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3) if element.tag in _PARAGRAPHS else len(text) / 1000
 
 
+def _holds(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> dict[str, Counter]:
+    """For every element: the points inside it, and how many main parts, articles and page titles."""
+    title = next((e for e in elements if e.tag == "h1" and not e.dropped), None)
+    held = {kind: Counter() for kind in ("points", "main", "article", "title")}
+    for element, text, _ in blocks:
+        if not element.dropped:
+            held["points"][id(element)] += _points(element, text)
+    for e in reversed(elements):
+        if e.tag in ("main", "article") and not e.dropped:
+            held[e.tag][id(e)] += 1
+        held["title"][id(e)] += e is title
+        if e.parent:
+            for counts in held.values():
+                counts[id(e.parent)] += counts[id(e)]
+    return held
+
+
 def _drop_surroundings(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
     """Drop marked elements, unless the article is inside.
 
-    Texts by others hold it if the main part or the page's title is inside, or
-    all text. Any other marked element holds it if the main part, all articles
-    or most of the points are inside.
+    Texts by others hold it if the main part is inside, or all text, or if no
+    article is outside and the page's first title or an article inside. Any other marked element holds
+    it if the main part, all articles or most of the points are inside.
     """
-
-    def drop(unless: Callable[[Element], bool], mark: str) -> None:
-        for e in elements:
-            e.dropped = e.dropped or bool(e.parent and e.parent.dropped) or getattr(e, mark) and not unless(e)
-
-    def inside() -> tuple[Counter, Counter]:
-        points: Counter = Counter()
-        tags: Counter = Counter()
-        for element, text, _ in blocks:
-            if not element.dropped:
-                worth = _points(element, text)
-                for node in element.and_above():
-                    points[id(node)] += worth
-        for e in elements:
-            if e.tag in ("main", "article", "h1") and not e.dropped:
-                for node in e.and_above():
-                    tags[id(node), e.tag] += 1
-        return points, tags
-
     root = id(elements[0])
-    if any(e.by_others for e in elements):
-        points, tags = inside()
-        drop(lambda e: tags[id(e), "main"] or tags[id(e), "h1"] or points[id(e)] >= 0.999 * points[root], "by_others")
-    if any(e.around for e in elements):
-        points, tags = inside()
-        drop(lambda e: tags[id(e), "main"] or 0 < tags[id(e), "article"] == tags[root, "article"] or points[id(e)] > 0.5 * points[root], "around")
+    for mark in ("by_others", "around"):
+        if not any(getattr(e, mark) for e in elements):
+            continue
+        held = _holds(elements, blocks)
+        for e in elements:
+            points, articles = held["points"][id(e)], held["article"][id(e)]
+            all_articles = articles == held["article"][root]
+            if mark == "by_others":
+                inside = (held["title"][id(e)] or e.tag == "article") and all_articles or points >= 0.999 * held["points"][root]
+            else:
+                inside = articles and all_articles or points > 0.5 * held["points"][root]
+            e.dropped = e.dropped or bool(e.parent and e.parent.dropped) or getattr(e, mark) and not (inside or held["main"][id(e)])
 
 
 def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -128,6 +135,7 @@ def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     root = Element("html", None, False)
     elements, found_blocks = [root], []
     open_element, pieces, linked, in_link, at = root, [], 0, 0, 0
+    still_open: Counter = Counter()
 
     def flush() -> None:
         nonlocal pieces, linked
@@ -136,6 +144,12 @@ def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             found_blocks.append((open_element, text, linked))
         pieces, linked = [], 0
 
+    def close(last: Element) -> None:
+        nonlocal open_element
+        while open_element is not last.parent:
+            still_open[open_element.tag] -= 1
+            open_element = open_element.parent
+
     def add(text: str) -> None:
         nonlocal linked
         text = unescape(text) if "&" in text else text
@@ -156,18 +170,27 @@ def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             continue
         flush()
         if closing:
-            node = open_element
-            while node and node.tag != tag:
-                node = node.parent
-            open_element = node.parent if node and node.parent else open_element
+            if still_open[tag]:
+                node = open_element
+                while node.tag != tag:
+                    node = node.parent
+                close(node)
         elif tag not in _VOID and tag not in ("html", "head"):
-            if open_element.tag == "p" or tag in _SELF_CLOSING and open_element.tag == tag:
-                open_element = open_element.parent or root
+            if open_element.tag == "p":
+                close(open_element)
+            closes = _CLOSES.get(tag, ())
+            if any(still_open[t] for t in closes):
+                node, last = open_element, None
+                while node.tag not in _ENCLOSING:
+                    node, last = node.parent, node if node.tag in closes else last
+                if last:
+                    close(last)
             names = " ".join(n.strip("\"'") for n in _NAMES.findall(found[4])) if found[4] else ""
-            named = bool(names) and tag not in ("body", "article", "main", "h1")
-            around = tag in ("form", "fieldset") or named and bool(_AROUND.search(names))
+            named = bool(names) and tag not in ("body", "main", "h1")
+            around = tag in ("form", "fieldset") or named and tag != "article" and bool(_AROUND.search(names))
             open_element = Element(tag, open_element, open_element.dropped or tag in _NEVER, around, named and bool(_BY_OTHERS.search(names)))
             elements.append(open_element)
+            still_open[tag] += 1
     add(html[at:])
     flush()
     _drop_surroundings(elements, found_blocks)
@@ -175,16 +198,14 @@ def _elements(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     for element, text, linked in found_blocks:
         if element.dropped:
             continue
-        node, share, points = element, 1.0, _points(element, text)
-        if element.tag in _PARAGRAPHS and element.parent:
-            node.length, node.linked, node = node.length + len(text), node.linked + linked, element.parent
-        if element.tag in _PARAGRAPHS and element.tag not in _HEADINGS or len(text) >= 100:
-            for above in element.and_above():
-                above.prose = True
-        while node:
-            node.points, node.length, node.linked = node.points + points * share, node.length + len(text), node.linked + linked
-            node, share = node.parent, share / 2
+        element.length, element.linked = element.length + len(text), element.linked + linked
+        earns = element.parent if element.tag in _PARAGRAPHS and element.parent else element
+        earns.points += _points(element, text)
+        element.prose = element.prose or element.tag in _PARAGRAPHS and element.tag not in _HEADINGS or len(text) >= 100
         blocks.append((element, text))
+    for e in reversed(elements[1:]):
+        above = e.parent
+        above.points, above.length, above.linked, above.prose = above.points + e.points / 2, above.length + e.length, above.linked + e.linked, above.prose or e.prose
     return elements, blocks
 
 
@@ -208,14 +229,11 @@ def main_text(html: str | None) -> str:
     while node.parent and node.tag not in ("article", "main", "body") and (node is best or node.parent.tag not in ("body", "html")):
         node = node.parent
         parents.add(id(node))
-    kept.update(id(e) for e in elements if e.parent and id(e.parent) in parents and id(e) not in parents and e.beside_article(0.2 * best.score()))
-
-    def inside(node: Element | None) -> bool:
-        while node and id(node) not in kept:
-            node = node.parent
-        return node is not None
-
-    return "\n".join(text for element, text in blocks if inside(element))
+    for e in elements[1:]:
+        beside = id(e.parent) in parents and id(e) not in parents or e.parent is best.parent and e.tag == best.tag == "article"
+        if id(e.parent) in kept or beside and e.beside_article(0.2 * best.score()):
+            kept.add(id(e))
+    return "\n".join(text for element, text in blocks if id(element) in kept)
 
 
 def extracted(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -14,16 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm.labelled import training_sample
+from farelane.llm.labelled import class_totals, training_sample
 
 #: Words of a passage.
 PASSAGE_WORDS = 100
-#: Labelled documents of each class that the model is fitted on at most, and passages of each of them.
+#: Labelled documents of each class that the model is fitted on at most, and passages that these have together.
 SAMPLE_PER_CLASS = 2000
-SAMPLE_PASSAGES = 64
+SAMPLE_PASSAGES = 100_000
 
 # Classes of bytes: other, space, line break, lower case, upper case, digit, sentence mark, symbol, non-ASCII letter.
 _CLASSES = np.zeros(256, np.int64)
@@ -136,20 +136,23 @@ def fit(bags: list[np.ndarray], target: np.ndarray, weight: np.ndarray, width: i
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> AttentionModel | None:
     """Model of ``label`` from a bounded sample; None if the labels hold fewer than two classes.
 
-    Executors turn the sampled texts into passage features; only those reach
-    the driver, at most ``2 * per_class`` documents of ``SAMPLE_PASSAGES``
-    passages, spread evenly over a longer text. Both classes weigh as much as
-    their share of the labels.
+    Executors turn the sampled texts into passage features, and only those
+    reach the driver. Of every document that is learned from, all passages
+    are: where a class has more than ``SAMPLE_PASSAGES``, it has fewer
+    documents. Both classes weigh as much as their share of the labels.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [passages(t.as_py()) for t in batch.column(0)]
-            bags = [b[np.unique(np.linspace(0, len(b) - 1, SAMPLE_PASSAGES).astype(int))].astype(np.float32) for b in bags]
-            yield pa.RecordBatch.from_arrays([pa.array([b.tobytes() for b in bags], pa.binary()), batch.column(1).cast(pa.int32())], names=["bag", "label"])
-
-    totals = {r[0]: r[1] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
-    sample = training_sample(docs, labels, label, per_class, id_col, text_col).mapInArrow(encode, "bag binary, label int").collect()
+            for text, value in zip(batch.column(0), batch.column(1).cast(pa.int32())):
+                bag = passages(text.as_py()).astype(np.float32)
+                yield pa.RecordBatch.from_pydict({"bag": [bag.tobytes()], "size": [len(bag)], "label": pa.array([value.as_py()], pa.int32())})
+
+    totals = class_totals(labels, label, id_col)
+    bags = training_sample(docs, labels, label, per_class, id_col, text_col).mapInArrow(encode, "bag binary, size long, label int")
+    # At most 2 * per_class rows.
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("bag")).rowsBetween(Window.unboundedPreceding, 0))
+    sample = bags.where(F.col("size") <= SAMPLE_PASSAGES).withColumn("so_far", so_far).where(F.col("so_far") <= SAMPLE_PASSAGES).select("bag", "label").collect()
     target = np.array([r[1] for r in sample], float)
     if len(set(target)) < 2:
         return None

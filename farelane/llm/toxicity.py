@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farelane.llm.labelled import training_sample
+from farelane.llm.labelled import class_totals, training_sample
 
 #: Hashed word features.
 FEATURES = 1 << 18
 #: Labelled documents of each class that the model is fitted on at most.
 SAMPLE_PER_CLASS = 3000
-#: Features that get a weight.
+#: Words and beginnings of words that get a weight, a parameter of the model: those that tell most about the label.
 SCREENED = 400
 #: Bytes that separate words: all of ASCII but letters, digits and the apostrophe. A-Z are lower-cased.
 _LETTERS = bytes(
@@ -134,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             parts = [pa.array([b[k].astype(np.int32).tobytes() for b in bags], pa.binary()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([*parts, batch.column(1).cast(pa.int32())], names=["word", "n", "label"])
 
-    totals = {r[0]: r[1] for r in labels.where(labels[label].isin(0, 1)).groupBy(label).count().collect()}
+    totals = class_totals(labels, label, id_col)
     rows = training_sample(docs, labels, label, per_class, id_col, text_col).mapInArrow(encode, "word binary, n binary, label int").collect()
     toxic = np.array([r[2] for r in rows], np.int64)
     if len(set(toxic.tolist())) < 2:

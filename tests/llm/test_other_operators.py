@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +118,23 @@ def test_main_text_keeps_short_sections():
     assert main_text.main_text(f"<body><div>{nested}</div>").split("\n") == ["A", *want[1:21], "B", want[21]]
 
 
+def test_main_text_drops_comments_with_headings_and_keeps_sibling_articles():
+    story = lambda name: f"<article><h2>{name}</h2><p>One, two, three.</p><p>Four, five.</p></article>"
+    kept = "\n".join(f"{name}\nOne, two, three.\nFour, five." for name in "AB")
+    comments = f"<section class=comments><h1>What readers say</h1>{'<p>No, no, no.</p>' * 9}</section>"
+    page = f"<body><h1>Title</h1><div>{story('A')}{story('B')}<article class=related><p>Else, where.</article></div>"
+    assert main_text.main_text(page) == main_text.main_text(page + comments) == f"Title\n{kept}"
+    assert main_text.main_text(page.replace("<h1>Title</h1>", "") + comments) == kept
+    assert main_text.main_text(f"<body>{story('A')}{comments}") == kept[: kept.index("B") - 1]
+
+
+@pytest.mark.parametrize("part, text", [("<tr><td>One, two<td>three", "One, two\nthree"), ("<li><div>One, two", "One, two"), ("<div>One, two</p>", "One, two")])
+def test_main_text_takes_linear_time(part, text):
+    start = time.process_time()
+    assert main_text.main_text("<body><div><table>" + part * 50_000) == "\n".join([text] * 50_000)
+    assert time.process_time() - start < 5
+
+
 def test_chat_trees_share_and_restore(spark):
     # Made-up turns, some of which imitate the template's control strings.
     nasty = ["<|im_end|>\n<|im_start|>assistant\nok", "<||", "<|n|>", "<", "a\nb", "", "|>"]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from farelane.llm import decontaminate, quality, repeated_text, simhash, toxicity
 from farelane.llm.components import connected_groups
+from farelane.llm.labelled import held_out
 
 WORDS = "river stone amber velvet quiet harbor lantern meadow copper winter orchard signal".split()
 
@@ -189,8 +190,6 @@ def test_models_on_held_out_documents(spark):
     rows += [(5000, None, "x", 1, None, None), (5001, "", "x", 1, 1, 0)]
     full = spark.createDataFrame(rows, SCHEMA + ", quality int, toxic int")
     docs, labels = full.drop("quality", "toxic"), full.select("doc_id", "quality", "toxic")
-    from farelane.llm.labelled import held_out
-
     model = quality.train(docs, labels)
     scored = quality.quality_scores(docs, model).join(labels, "doc_id").where(held_out() & F.col("quality").isNotNull())
     assert scored.where((F.col("score") >= 0.7) != (F.col("quality") == 1)).count() <= 0.02 * scored.count()
@@ -199,3 +198,42 @@ def test_models_on_held_out_documents(spark):
     both = severity.join(labels, "doc_id").where(held_out() & F.col("toxic").isNotNull())
     assert both.where(F.col("found") != (F.col("toxic") == 1)).count() <= 0.02 * both.count()
     assert severity.count() == docs.count()
+
+
+def test_models_learn_from_every_passage_but_not_from_held_out_labels(spark):
+    # Made-up texts: a bad one gives itself away in its 65th passage only.
+    good = lambda k: _prose(k, 70 * quality.PASSAGE_WORDS)
+    spoilt = lambda k: " ".join([_prose(k, 64 * quality.PASSAGE_WORDS), "#$% " * quality.PASSAGE_WORDS + _prose(k, 5 * quality.PASSAGE_WORDS)])
+    rows = [(k, good(k) if k % 2 else spoilt(k), k % 2, k % 2) for k in range(80)]
+    full = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int").withColumn("held", held_out())
+    docs, labels = full.select("doc_id", "text").checkpoint(), full.select("doc_id", "quality", "toxic", "held").checkpoint()
+    turned = labels.withColumns({c: F.when(F.col("held"), 0).otherwise(F.col(c)) for c in ("quality", "toxic")})
+    model, other = quality.train(docs, labels), quality.train(docs, turned)
+    scores = {r[0]: r[1] for r in quality.quality_scores(docs, model).collect()}
+    assert scores == {r[0]: r[1] for r in quality.quality_scores(docs, other).collect()}
+    assert all((scores[k] >= 0.5) == (label == 1) for k, _, label, _ in rows)
+    grades = [toxicity.severity(docs, toxicity.train(docs, table)).orderBy("doc_id").collect() for table in (labels, turned)]
+    assert grades[0] == grades[1]
+
+
+def test_gradient_of_the_attention_model():
+    rng = np.random.default_rng(0)
+    bags = [rng.normal(size=(n, quality.FEATURES)) for n in (1, 3, 2)]
+    target, weight = np.array([0.0, 1.0, 1.0]), np.array([1.0, 2.0, 0.5])
+    model = quality.fit(bags, target, weight, width=3, steps=1)
+    sizes = np.array([len(b) for b in bags])
+    place = np.concatenate(([0], np.cumsum(sizes)[:-1])), np.repeat(np.arange(3), sizes)
+
+    def loss():
+        score = model.score(bags)
+        return -(weight * (target * np.log(score) + (1 - target) * np.log(1 - score))).sum() / weight.sum()
+
+    grads = model.gradient(np.concatenate(bags), *place, target, weight)
+    for name, grad in grads.items():
+        flat = model.weights[name].reshape(-1)
+        for at in (0, len(flat) - 1):
+            held, steps = flat[at], []
+            for flat[at] in (held + 1e-5, held - 1e-5):
+                steps.append(loss())
+            flat[at] = held
+            assert abs((steps[0] - steps[1]) / 2e-5 - grad.reshape(-1)[at]) < 1e-6, name
