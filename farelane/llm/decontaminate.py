@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from farelane.llm.row_keys import with_row_key
+from farelane.llm.row_keys import free_name, ids_are_unique, numbered, with_row_key
 from farelane.llm.storage import written
 
 WINDOW = 10
@@ -223,7 +223,7 @@ def _pieces(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
 def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
-    """``id_col, n_words, n_hit, items`` for every document; ids must be unique.
+    """``id_col, n_words, n_hit, items`` for every row of ``docs``, also where ids repeat or are null.
 
     ``n_hit`` counts words inside any occurrence of a benchmark window,
     ``items`` lists the items that own those windows, sorted. A null text has
@@ -231,6 +231,16 @@ def benchmark_hits(
     but is not listed. Equal items and repeated ids are welcome.
     """
     docs = docs.select(id_col, text_col)
+    if ids_are_unique(docs, id_col):
+        return _hits(docs, benchmark, id_col, item_col, item_text_col)
+    key = free_name(docs, "_key")
+    rows = numbered(docs, id_col, key)
+    hits = _hits(rows.select(key, text_col), benchmark, key, item_col, item_text_col)
+    return rows.select(key, id_col).join(hits, key).drop(key)
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, id_col: str, item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """``benchmark_hits`` for rows of a unique id and a text."""
     pieces = written(_pieces(benchmark, item_col, item_text_col), "benchmark-pieces")
     size = pieces.agg(F.sum(F.length("words"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
@@ -261,6 +271,7 @@ def benchmark_hits(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` in which no benchmark window occurs; all columns stay. Ids may repeat or be null."""
-    rows = with_row_key(docs, id_col)
-    hit = benchmark_hits(rows, benchmark, "_key", text_col).where("n_hit > 0").select("_key")
-    return rows.join(hit, "_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "_key")
+    rows = with_row_key(docs, id_col, key)
+    hit = _hits(rows.select(key, text_col), benchmark, key).where("n_hit > 0").select(key)
+    return rows.join(hit, key, "left_anti").select(*docs.columns)

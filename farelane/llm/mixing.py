@@ -81,12 +81,13 @@ def mixed(
     from a row; null is a node of its own, written as the empty string. The
     budget is ``budget_share`` of all tokens. A row appears once for every
     epoch that takes it; the last one of a source's prefix may count in part
-    (``tokens_taken``). Documents without tokens are never taken.
+    (``tokens_taken``). Documents without tokens are never taken. Rows with
+    equal or null ids are documents of their own.
     """
     names = list(levels)
     keyed = [F.coalesce(column.cast("string"), F.lit("")).alias(name) for name, column in levels.items()]
     sized = docs.select(F.col(id_col), *keyed, (word_tokens() if tokens is None else tokens).alias("tokens")).where("tokens > 0")
-    sized = written(sized, "mix-tokens")
+    sized = written(sized.withColumn("_row", F.monotonically_increasing_id()), "mix-tokens")
     leaves = written(sized.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mix-leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     plan = allocate(leaves, names, total * budget_share, weights, max_epochs)
@@ -101,7 +102,7 @@ def mixed(
     order = Window.partitionBy(*names).orderBy("part")
     parts = written(parts.withColumn("before", F.sum("held").over(order) - F.col("held")), "mix-parts")
     rows = rows.join(parts, [*names, "part"])
-    within = Window.partitionBy(*names, "part").orderBy("place", id_col)
+    within = Window.partitionBy(*names, "part").orderBy("place", id_col, "_row").rowsBetween(Window.unboundedPreceding, 0)
     edge = rows.where("before < rest and before + held > rest").withColumn("before", F.col("before") + F.sum("tokens").over(within) - F.col("tokens"))
     rest = rows.where("before >= rest or before + held <= rest").unionByName(edge)
     last = F.least("tokens", F.greatest(F.lit(0).cast("long"), F.col("rest") - F.col("before")))

@@ -78,28 +78,32 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
 
     Components count as ``floor(scale * x)``, so scores are whole numbers and
     exact. Ties go to the smaller id; a query with fewer than ``k`` partners
-    gets them all. Rows whose vector is null or has null, infinite or
-    undefined components take no part. Shorter vectors count as if they ended
+    gets them all. Rows whose id or vector is null or whose vector has null,
+    infinite or undefined components take no part. If several queries have one
+    id, each has its own ranks, and none has another as its partner. Shorter vectors count as if they ended
     in zeros.
     """
     proper = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    rows = vectors.where(proper).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    asked = written(vectors.where(is_query & proper).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")), "query-vectors")
+    vectors = vectors.where(F.col(id_col).isNotNull() & proper)
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    asked = vectors.where(is_query).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    asked = written(asked.withColumn("number", F.monotonically_increasing_id()), "query-vectors")
     chunks = 1 + asked.count() // CHUNK_QUERIES
     found = None
     for chunk in range(chunks):
         held = asked.where(F.pmod(F.xxhash64("id"), F.lit(chunks)) == chunk).collect()
-        shared = vectors.sparkSession.sparkContext.broadcast((np.array([r[0] for r in held], np.int64), whole_numbers([r[1] for r in held], scale)))
-        part = rows.mapInArrow(_search(shared, k, scale), "query_id long, id long, score long")
+        ids, numbers = (np.array([r[c] for r in held], np.int64) for c in ("id", "number"))
+        shared = vectors.sparkSession.sparkContext.broadcast((ids, numbers, whole_numbers([r["vector"] for r in held], scale)))
+        part = rows.mapInArrow(_search(shared, k, scale), "query_id long, number long, id long, score long")
         found = part if found is None else found.unionByName(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("number").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def _search(shared, k: int, scale: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = shared.value
+        query_ids, numbers, queries = shared.value
         certain = np.full(len(queries), -np.inf)
         query, ids, score = (np.zeros(0, np.int64) for _ in range(3))
         for batch in batches:
@@ -111,6 +115,6 @@ def _search(shared, k: int, scale: int):
                 full = np.bincount(query, minlength=len(queries)) == k
                 last = np.searchsorted(query, np.arange(len(queries)), "right") - 1
                 certain[full] = score[last[full]]
-        yield pa.RecordBatch.from_arrays([pa.array(query_ids[query]), pa.array(ids), pa.array(score)], names=["query_id", "id", "score"])
+        yield pa.RecordBatch.from_arrays([pa.array(query_ids[query]), pa.array(numbers[query]), pa.array(ids), pa.array(score)], names=["query_id", "number", "id", "score"])
 
     return search

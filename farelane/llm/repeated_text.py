@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.row_keys import ids_are_unique, numbered, with_row_key
+from farelane.llm.row_keys import free_name, ids_are_unique, numbered, with_row_key
 from farelane.llm.storage import written
 
 GRAM = 16
@@ -401,10 +401,11 @@ def texts_without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(1)], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["_id", "_kept"])
-
-    rows = with_row_key(docs, id_col)
-    cut = _cut_rows(rows.select(F.col("_key").cast("long").alias("id"), F.col(text_col).alias("text")), length).where("n_removed < n_bytes or n_bytes = 0")
-    kept = cut.select("id", "kept").mapInArrow(decode, "_id long, _kept string")
-    rest = rows.drop(text_col).join(kept, F.col("_key") == F.col("_id"))
-    return rest.select(*[F.col("_kept").alias(c) if c == text_col else F.col(c) for c in docs.columns])
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=[key, new_text])
+
+    key, new_text = free_name(docs, "_key"), free_name(docs, "_kept")
+    rows = with_row_key(docs, id_col, key)
+    cut = _cut_rows(rows.select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text")), length).where("n_removed < n_bytes or n_bytes = 0")
+    kept = cut.select("id", "kept").mapInArrow(decode, f"{key} long, {new_text} string")
+    rest = rows.drop(text_col).join(kept, key)
+    return rest.select(*[F.col(new_text).alias(c) if c == text_col else F.col(c) for c in docs.columns])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.components import connected_groups
-from farelane.llm.row_keys import with_row_key
+from farelane.llm.row_keys import free_name, with_row_key
 from farelane.llm.storage import written
 
 SEED = 42
@@ -207,7 +207,8 @@ def first_of_each_group(
     Exactly one row of a group is kept, also where ids repeat; a null id is
     larger than any other.
     """
-    rows = with_row_key(docs, id_col)
-    groups = near_duplicate_groups(rows, "_key", text_col, width, radius)
-    later = groups.where(F.col("_key") != F.col("component_id")).select("_key")
-    return rows.join(later, "_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "_key")
+    rows = with_row_key(docs, id_col, key)
+    groups = near_duplicate_groups(rows, key, text_col, width, radius)
+    later = groups.where(F.col(key) != F.col("component_id")).select(key)
+    return rows.join(later, key, "left_anti").select(*docs.columns)

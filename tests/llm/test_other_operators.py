@@ -42,6 +42,12 @@ def test_mix_fills_every_budget(spark):
     assert mixing.mixed(docs.where("false"), levels, {}).count() == 0
 
 
+def test_mix_of_repeated_ids(spark):
+    docs = spark.createDataFrame([(k % 2 or None, "en", "a b c d") for k in range(10)], "doc_id long, lang string, text string")
+    mix = mixing.mixed(docs, {"lang": F.col("lang")}, {}, budget_share=0.7).collect()
+    assert sum(r["tokens_taken"] for r in mix) == 28 and len(mix) == 7
+
+
 def test_url_rules_and_links(spark):
     link = lambda *hosts: "".join(f'<p><a class=x href="https://{h}/p">t</a>' for h in hosts)
     pages = [
@@ -89,6 +95,13 @@ def test_nearest_is_exact(spark, monkeypatch):
     assert nearest.nearest(vectors.where("vec_id = 50"), F.lit(True)).count() == 0
 
 
+def test_nearest_of_repeated_and_missing_ids(spark):
+    rows = [(50, [1.0]), (50, [1.0]), (None, [9.0]), (1, [0.5]), (2, [0.25])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest(vectors, F.col("vec_id") % 50 == 0).collect()
+    assert sorted(map(tuple, got)) == sorted([(50, 1, 1, 256 * 128), (50, 2, 2, 256 * 64)] * 2)
+
+
 def test_main_text():
     page = """<html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body class="has-sidebar"><div id=menu><ul><li>Home<li>News</ul></div>
       <div class="story"><h1>On &amp; off</h1><div class="text"><p>First, with <b>bold</b>, and<br>a&nbsp;break.<p>Second &lt;b&gt; one &amp;amp; more.</div>

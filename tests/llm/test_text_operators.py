@@ -237,3 +237,28 @@ def test_gradient_of_the_attention_model():
                 steps.append(loss())
             flat[at] = held
             assert abs((steps[0] - steps[1]) / 2e-5 - grad.reshape(-1)[at]) < 1e-6, name
+
+
+def test_stages_keep_columns_with_any_name(spark, tmp_path):
+    # Made up: columns named like the ones that operators add for themselves.
+    rows = [(k // 2 if k % 5 else None, _prose(k, 60), "en", f"src{k % 3}", 1, *[f"{name} {k}" for name in CLASHING]) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{name} string" for name in CLASHING))
+    spark.createDataFrame([("i", _prose(3, 60))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(k, k % 2) for k in range(10)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        got = stage(spark, docs, str(tmp_path))
+        last = "mix" in name
+        assert sorted(got.columns) == sorted(docs.columns), name
+        kept = [c for c in docs.columns if c not in ("text", "n_chars") and not (last and c in ("epoch", "tokens_taken"))]
+        assert {tuple(r) for r in got.select(*kept).collect()} <= {tuple(r) for r in docs.select(*kept).collect()}, name
+        assert got.count() >= (1 if "quality" in name else 19), name
+
+
+CLASHING = ["epoch", "tokens_taken", "_id", "_kept", "_key", "_row", "_place", "tokens", "place", "key"]
+
+
+def test_benchmark_hits_of_repeated_ids(spark):
+    item = _prose(30, 12)
+    docs = spark.createDataFrame([(1, item), (1, "other words"), (None, item + " more"), (None, None), (2, "")], "doc_id long, text string")
+    got = decontaminate.benchmark_hits(docs, spark.createDataFrame([("i", item)], "item_id string, text string")).collect()
+    assert sorted((r[0] or 0, *r[1:]) for r in got) == [(0, 0, 0, []), (0, 13, 12, ["i"]), (1, 2, 0, []), (1, 12, 12, ["i"]), (2, 0, 0, [])]
