@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm import decontaminate, mixing, quality, repeated_text, simhash
 from farelane.llm.queries import LANGUAGE_WEIGHTS, LEAST_QUALITY, mix_levels, table
-from farelane.llm.row_keys import with_row_key
+from farelane.llm.row_keys import free_name, with_row_key
 from farelane.llm.storage import written
 
 
@@ -39,10 +39,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of the mix, once per epoch, with ``epoch`` and ``tokens_taken``."""
-    rows = with_row_key(docs, "doc_id")
-    mix = mixing.mixed(rows, mix_levels(), LANGUAGE_WEIGHTS, id_col="_key").select("_key", "epoch", "tokens_taken")
-    return rows.join(mix, "_key").select(*docs.columns, "epoch", "tokens_taken")
+    """Documents of the mix, once per epoch, with ``epoch`` and ``tokens_taken``, which replace columns of these names."""
+    docs = docs.drop("epoch", "tokens_taken")
+    key = free_name(docs, "_key")
+    rows = with_row_key(docs, "doc_id", key)
+    mix = mixing.mixed(rows, mix_levels(), LANGUAGE_WEIGHTS, id_col=key).select(key, "epoch", "tokens_taken")
+    return rows.join(mix, key).select(*docs.columns, "epoch", "tokens_taken")
 
 
 STAGES = [
