@@ -15,8 +15,8 @@ format:
   batch has the same id and rows, so it overwrites itself; readers take, per
   key, the row of the highest batch.
 
-A stream that never stops would leave ever more batches to read. Running
-aggregates are therefore folded every ``FOLD_EVERY`` batches into one snapshot
+A stream that never stops would leave ever more batches to read. Their tables
+are therefore folded every ``FOLD_EVERY`` batches into one snapshot
 beside the table (``<table>-folds``); readers take the newest snapshot and only
 the batches after it.
 """
@@ -36,7 +36,7 @@ from farelane.sources.schemas import TRIP_LINES_SCHEMA, ZONED_TRIPS_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 
-# Micro-batches of a running aggregate between two folds.
+# Micro-batches between two folds.
 FOLD_EVERY = 100
 
 
@@ -125,7 +125,7 @@ def _latest(parts: DataFrame, keys: list[str], order: Column | None) -> DataFram
     return parts.groupBy(*keys).agg(best.alias("_r")).select("_r.*")
 
 
-def _unfolded(spark: SparkSession, path: str) -> DataFrame:
+def unfolded(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest snapshot and of the batches after it."""
     parts = spark.read.parquet(path)
     log = read_if_present(spark, f"{path}-folds/log", "upto bigint, folder string")
@@ -136,20 +136,25 @@ def _unfolded(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fold(spark: SparkSession, path: str, keys: list[str], upto: int, order: Column | None = None) -> None:
-    """Write the table as it was after batch ``upto`` as one snapshot that later reads start from.
+    """Fold the table into its latest row per key; see ``write_snapshot``."""
+    write_snapshot(spark, path, upto, lambda parts: _latest(parts, keys, order))
+
+
+def write_snapshot(spark: SparkSession, path: str, upto: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what ``merge`` makes of the table's rows up to batch ``upto`` as one snapshot that later reads start from.
 
     The snapshot counts once it is logged, so a stop in between leaves the
     table as it was. Batch folders up to ``upto`` are no longer read; they are
     kept, for whoever owns the storage to remove.
     """
     folder = f"{path}-folds/{upto}-{uuid.uuid4().hex}"
-    _latest(_unfolded(spark, path).where(F.col(BATCH_COLUMN) <= upto), keys, order).write.parquet(folder)
+    merge(unfolded(spark, path).where(F.col(BATCH_COLUMN) <= upto)).write.parquet(folder)
     spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode("append").parquet(f"{path}-folds/log")
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], order: Column | None = None) -> DataFrame:
     """Per key, the row of the highest batch (or greatest ``order``) among the written batches."""
-    return _latest(_unfolded(spark, path), keys, order).drop(BATCH_COLUMN)
+    return _latest(unfolded(spark, path), keys, order).drop(BATCH_COLUMN)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

@@ -42,7 +42,9 @@ from farelane.plans.zoned import (
 from farelane.sources.schemas import ZONED_TRIP_COLUMNS, ZONED_TRIPS_SCHEMA
 from farelane.streaming.feeds import (
     BATCH_COLUMN,
+    FOLD_EVERY,
     batch_writer,
+    fold,
     read_appended,
     read_if_present,
     read_latest,
@@ -153,7 +155,7 @@ def first_line(lines: DataFrame) -> str | None:
 # ---- upserts and appends ----------------------------------------------------------------
 
 
-def start_latest_trip_versions(feed: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_latest_trip_versions(feed: DataFrame, out: str, checkpoint: str, every: str | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Merge each micro-batch into a table holding the latest version of each trip.
 
     Each batch writes its own latest version per trip; the table's row for a
@@ -161,17 +163,24 @@ def start_latest_trip_versions(feed: DataFrame, out: str, checkpoint: str, every
     so a row replaces the stored one only if it is later by received_at, then
     total_amount, then tip_amount. Replaying a batch rewrites the same rows.
     """
-    return start_batches_stateless(feed, out, checkpoint, latest_versions, every)
+    fold_versions = lambda spark, upto: fold(spark, out, ["trip_id"], upto, version_order())
+    return start_batches_stateless(feed, out, checkpoint, latest_versions, every, fold_versions, fold_every)
 
 
 def start_batches_stateless(
-    feed: DataFrame, out: str, checkpoint: str, per_batch: Callable[[DataFrame], DataFrame], every: str | None = None
+    feed: DataFrame, out: str, checkpoint: str, per_batch: Callable[[DataFrame], DataFrame], every: str | None,
+    fold_batches: Callable[[SparkSession, int], None], fold_every: int,
 ) -> StreamingQuery:
-    """Start ``feed`` writing ``per_batch(batch)`` of every micro-batch to ``<out>/batch_id=<n>``."""
+    """Start ``feed`` writing ``per_batch(batch)`` of every micro-batch to ``<out>/batch_id=<n>``.
+
+    Every ``fold_every`` batches, ``fold_batches`` is called with the number of the last one.
+    """
     write = batch_writer(out)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         write(per_batch(batch), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_batches(batch.sparkSession, batch_id)
 
     return triggered(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run), every).start()
 
