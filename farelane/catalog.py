@@ -11,6 +11,7 @@ result read back, so what is returned is what a downstream reader would see.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from farelane.plans import geo as geo_plans
 from farelane.plans import idle_taxis, jobs
 from farelane.plans import lines as line_plans
-from farelane.plans import operations
+from farelane.plans import operations, places
 from farelane.plans import sql as sql_plans
 from farelane.plans import zoned as zoned_plans
 from farelane.sources.readers import CSV_TIMESTAMP_FORMAT, load_table, read_geo_trips, read_trip_lines, read_trips, read_zones
@@ -348,6 +349,38 @@ def hops_from_hot_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
 
 
+def zone_flow_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.graphs import zone_flow_backbone as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+# ---- places ---------------------------------------------------------------------------
+
+# A month, a span across two months and the quarter of the coordinate trips.
+CELL_RANGES = [(date(2015, 1, 1), date(2015, 1, 31)), (date(2015, 1, 20), date(2015, 2, 10)), (date(2015, 1, 1), date(2015, 3, 31))]
+# Part of the centre: west, east, south, north.
+BOX = ("-74.00", "-73.98", "40.74", "40.76")
+
+
+def distinct_pickup_cells_in_date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries of every date, written first, then asked for the ranges."""
+    days = results_base(spark, "pickup_cells_by_day")
+    places.add_to_days(spark, geo_trips(spark, tables_dir), days)
+    return places.distinct_cells_in_ranges(spark, days, CELL_RANGES)
+
+
+def trips_picked_up_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All trips laid out by position, then those of the box read back."""
+    table = results_base(spark, "trips_by_position")
+    places.write_by_position(geo_trips(spark, tables_dir), table)
+    return places.trips_in_box(spark, table, *BOX)
+
+
+def pickup_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.pickup_areas(geo_trips(spark, tables_dir))
+
+
 # ---- fitted models --------------------------------------------------------------------
 
 

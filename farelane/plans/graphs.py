@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.graph import bfs_hops, connected_components, pagerank
+from farelane.operators.graph import bfs_hops, connected_components, pagerank, spanning_forest
 from farelane.operators.lookup import known_zone_ids
 
 # Damping factor of the PageRank.
@@ -96,3 +96,15 @@ def hops_from_hot_zone(
     e = zone_flow_edges(trips, zones).where(F.col("w") >= total * F.lit(edge_share))
     hops = bfs_hops(zone_vertices(zones), e, start)
     return hops.select(F.col("id").cast("int").alias("location_id"), F.col("hops").cast("int"))
+
+
+def zone_flow_backbone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The strongest links that still connect all zones between which trips run: ``zone_a, zone_b, trips``.
+
+    A link counts the trips between two zones in both directions. Of equally
+    strong links, those of smaller zone ids come first.
+    """
+    a, b = F.least("src", "dst"), F.greatest("src", "dst")
+    links = zone_flow_edges(trips, zones).groupBy(a.alias("src"), b.alias("dst")).agg(F.sum("w").alias("trips"))
+    kept = spanning_forest(links, [-F.col("trips"), F.col("src"), F.col("dst")])
+    return kept.select(F.col("src").cast("int").alias("zone_a"), F.col("dst").cast("int").alias("zone_b"), "trips")
