@@ -6,18 +6,23 @@ is joined, the leftmost first. The ranks of the pairs stand in a segment tree
 over the piece's byte positions. Its root names the next merge, and a merge
 changes the pairs of the live neighbours only, so a piece of n bytes takes
 n log n steps however long it is: a megabyte without a space is no trap.
+The trees of many short pieces are worked on side by side.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterable, Iterator
+import re
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -25,13 +30,19 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 #: What the vocabularies were made for: contractions, words, numbers and signs with the space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Pieces that a Python worker remembers, and the characters of the longest of them.
+#: A word with the white space before it. No piece of ``SPLIT_PATTERN`` goes on from a word into white space.
+WORD = r"\s*\S+|\s+"
+#: Words whose ids a Python worker remembers, and the characters of the longest of them.
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
-#: Characters of a text whose pieces are listed at once; those of a longer one are found one by one, in bounded memory.
+#: Characters of a text whose words are listed at once; a longer one is read in runs of words, in bounded memory.
 LISTED = 1 << 20
-#: Tokens of an output batch.
-BATCH_TOKENS = 1 << 20
+RUN = 1 << 17
+#: Pieces whose merges are done side by side.
+SIDE_BY_SIDE = 2048
+#: Characters of the texts that are encoded together, and so the size of an output batch.
+TOGETHER = 1 << 21
+_NO_PAIR = np.int32(1 << 30)
 
 
 def tokenizer_file(name: str) -> str:
@@ -45,50 +56,93 @@ def file_bytes(path: str) -> bytes:
         return file.read()
 
 
-def pieces(split: regex.Pattern, text: str) -> Iterable[str]:
-    """The matches of ``split`` in a whole text."""
-    return split.findall(text) if len(text) <= LISTED else (found[0] for found in split.finditer(text))
+class WordIds(dict):
+    """Token ids of texts, looked up word by word.
 
+    ``find`` gives the ids of new words, as bytes of int32. Common words are
+    encoded once per worker, and memory stays bounded.
+    """
 
-class PieceIds(dict):
-    """Token ids by piece of text. Common pieces are encoded once per worker, and memory stays bounded."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, word: re.Pattern | regex.Pattern, find: Callable[[list[str]], list[bytes]]):
         super().__init__()
-        self.encode = encode
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.encode(piece)
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self.word, self.find = word, find
+
+    def __missing__(self, word: str) -> bytes:
+        return self.find([word])[0]
+
+    def of_texts(self, texts: list[str]) -> list[np.ndarray]:
+        listed = [self.word.findall(text) if len(text) <= LISTED else None for text in texts]
+        self.learn(set().union(*filter(None, listed)))
+        joined = (self._of_long(text) if words is None else b"".join(map(self.__getitem__, words)) for text, words in zip(texts, listed))
+        return [np.frombuffer(ids, np.int32) for ids in joined]
+
+    def learn(self, words: set[str]) -> None:
+        if len(self) + len(words) > REMEMBERED:
+            common = {word: self[word] for word in words if word in self}
+            self.clear()
+            self.update(common)
+        new = [word for word in words if word not in self and len(word) <= LONGEST_REMEMBERED]
+        self.update(zip(new, self.find(new)))
+
+    def _of_long(self, text: str) -> bytes:
+        ids = bytearray()
+        for words in batched((found[0] for found in self.word.finditer(text)), RUN):
+            self.learn(set(words))
+            ids += b"".join(map(self.__getitem__, words))
+        return bytes(ids)
 
 
 class BytePairCoder:
-    """Encoder and decoder of a rank file: a base64 token and its rank, which is its id, per line."""
+    """Encoder and decoder of a vocabulary: bytes of every token and its rank, which is its id."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        pairs = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        if any(bytes([b]) not in self.ranks for b in range(256)):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.ranks = ranks
+        if any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("a byte-level vocabulary needs all 256 single bytes")
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._outside = max(tokens) + 1  # stands for the lack of a token
+        self.tokens = pa.array([tokens.get(i) for i in range(self._outside)], pa.binary())
+        self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        pairs = sorted(
+            (ranks[token[:cut]] * (self._outside + 1) + ranks[token[cut:]], rank)
+            for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs = np.array([pair for pair, _ in pairs] + [1 << 62])
+        self._pair_ranks = np.array([rank for _, rank in pairs] + [0], np.int32)
         self._split = regex.compile(pattern)
-        self._ids = PieceIds(lambda piece: self.merged(piece.encode("utf-8", "surrogatepass")))
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, pieces(self._split, text))), np.int32)
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        self._words = WordIds(re.compile(WORD) if pattern == SPLIT_PATTERN else self._split, self._word_ids)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return self._words.of_texts(texts)
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; none for a null."""
+        tokens = self.tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("an id is null or outside the vocabulary")
+        _, ends, joined = tokens.buffers()
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.frombuffer(ends, np.int32)[np.concatenate([[0], np.cumsum(lengths)])] if len(tokens) else np.zeros(len(ids) + 1, np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), joined])
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        pieces = [[piece.encode("utf-8", "surrogatepass") for piece in self._split.findall(word)] for word in words]
+        ids, short = {}, defaultdict(list)
+        for piece in set(chain.from_iterable(pieces)):
+            if (whole := self.ranks.get(piece)) is not None:
+                ids[piece] = whole.to_bytes(4, sys.byteorder)
+            elif len(words) == 1 or len(piece) > 4 * LONGEST_REMEMBERED:
+                ids[piece] = np.array(self.merged(piece), np.int32).tobytes()
+            else:
+                short[1 << len(piece).bit_length()].append(piece)
+        for width, group in short.items():
+            for some in batched(group, SIDE_BY_SIDE):
+                ids.update(zip(some, self.merged_together(some, width)))
+        return [b"".join(map(ids.__getitem__, parts)) for parts in pieces]
 
     def merged(self, piece: bytes) -> list[int]:
-        """Ids of one piece, found by merges unless the piece is a token itself."""
+        """Ids of one piece of any length that isn't a token itself."""
         rank = self.ranks.get
-        if (whole := rank(piece)) is not None:
-            return [whole]
         # Leaf i is rank * n + i for the pair whose first token starts at byte i: the least is the leftmost of the lowest rank.
         n, none = len(piece), 1 << 62
         leaves = n - 1
@@ -132,11 +186,73 @@ class BytePairCoder:
             at = end[at]
         return ids
 
+    def merged_together(self, pieces: Sequence[bytes], width: int) -> list[bytes]:
+        """Ids of pieces of less than ``width`` bytes, a power of two: each step does one merge in the tree of every piece.
+
+        A piece has a row of ``2 * width`` entries in each array. Its bytes are
+        at 1 and on, with no token at either end; entry ``width + i`` of the
+        tree is the leaf of the pair that starts at i.
+        """
+        n, row, levels = len(pieces), 2 * width, width.bit_length() - 1
+        letters = np.frombuffer(b"".join(piece.ljust(width) for piece in pieces), np.uint8).reshape(n, width)
+        there = np.arange(width) < np.fromiter(map(len, pieces), np.int64, n)[:, None]
+        ids = np.full((n, row), self._outside, np.int32)
+        ids[:, 1 : width + 1] = np.where(there, self._byte_ids[letters], self._outside)
+        tree = np.full((n, row), _NO_PAIR)
+        tree[:, width + 1 :] = self._leaves(ids[:, 1:width], ids[:, 2 : width + 1], np.arange(1, width, dtype=np.int32), levels)
+        for k in (1 << level for level in reversed(range(levels))):
+            tree[:, k : 2 * k] = np.minimum(tree[:, 2 * k : 4 * k : 2], tree[:, 2 * k + 1 : 4 * k : 2])
+        ids, tree = ids.ravel(), tree.ravel()
+        after, before = np.arange(1, n * row + 1, dtype=np.int32), np.arange(-1, n * row - 1, dtype=np.int32)
+        rows = np.arange(0, n * row, row, dtype=np.int32)
+        while len(rows := rows[tree[rows + 1] < _NO_PAIR]):
+            best = tree[rows + 1]
+            first, token = rows + (best & (width - 1)), best >> levels
+            second, last = after[first], before[first]
+            following = after[second]
+            ids[first], ids[second] = token, -1
+            after[first], before[following] = following, first
+            starts = np.stack([last, first, second]) - rows
+            tree[last + width] = self._leaves(ids[last], token, starts[0], levels)
+            tree[first + width] = self._leaves(token, ids[following], starts[1], levels)
+            tree[second + width] = _NO_PAIR
+            node = starts + width
+            for _ in range(levels):
+                node >>= 1
+                below = rows + 2 * node
+                tree[rows + node] = np.minimum(tree[below], tree[below + 1])
+        kept = ((ids >= 0) & (ids < self._outside)).reshape(n, row)
+        joined = ids[kept.ravel()].astype(np.int32).tobytes()
+        ends = [0, *(4 * np.cumsum(kept.sum(axis=1))).tolist()]
+        return [joined[a:b] for a, b in pairwise(ends)]
+
+    def _leaves(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, levels: int) -> np.ndarray:
+        """Rank of each pair of neighbours before its start, so that the least is the leftmost of the lowest rank."""
+        pair = left.astype(np.int64) * (self._outside + 1) + right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._pair_ranks[at] << levels | start, _NO_PAIR)
+
+
+def ranks_of(rank_file: bytes) -> dict[bytes, int]:
+    """Ranks by token, from a file with a base64 token and its rank per line."""
+    pairs = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
 
 @lru_cache(maxsize=2)
 def coder(rank_file: bytes, pattern: str) -> BytePairCoder:
     """One coder per worker and vocabulary."""
-    return BytePairCoder(rank_file, pattern)
+    return BytePairCoder(ranks_of(rank_file), pattern)
+
+
+def runs_of_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``TOGETHER`` characters in the second column, or one longer text."""
+    start, size = 0, 0
+    for at, length in enumerate(pc.utf8_length(batch.column(1)).fill_null(0).to_pylist(), 1):
+        size += length
+        if size >= TOGETHER or at == batch.num_rows:
+            yield batch.slice(start, at - start)
+            start, size = at, 0
 
 
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
@@ -155,13 +271,9 @@ def encoded(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(rank_file, pattern)
         for batch in batches:
-            start, held, size = 0, [], 0
-            for at, text in enumerate(batch.column(1), 1):
-                held.append(bpe.encode(text.as_py() or ""))
-                size += len(held[-1])
-                if size >= BATCH_TOKENS or at == batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, at - start), _lists(held)], names=[id_col, "ids"])
-                    start, held, size = at, [], 0
+            for part in runs_of_texts(batch):
+                ids = bpe.encode([text or "" for text in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), _lists(ids)], names=[id_col, "ids"])
 
     docs = docs.select(id_col, text_col)
     return docs.mapInArrow(encode, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
@@ -178,7 +290,6 @@ def decoded(rows: DataFrame, ranks_path: str | None = None, ids_col: str = "ids"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(rank_file, SPLIT_PATTERN)
         for batch in batches:
-            texts = pa.array([bpe.decode(ids.as_py() or ()) for ids in batch.column(at)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, bytes_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, bpe.decode(batch.column(at))], names=[*batch.schema.names, bytes_col])
 
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(bytes_col, BinaryType())]))

@@ -11,23 +11,25 @@ for an id of the other, for example to carry embeddings or logits over.
 from __future__ import annotations
 
 import json
-from collections import Counter
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.byte_bpe import SPLIT_PATTERN, PieceIds, file_bytes, pieces, tokenizer_file
+from farelane.llm.byte_bpe import BytePairCoder, WordIds, file_bytes, runs_of_texts, tokenizer_file
 from farelane.llm.storage import written
 from farelane.operators.lookup import BROADCAST_MAX_ROWS, checked_broadcast
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Documents of an output batch.
-BATCH_DOCS = 500
+#: A word with the spaces before it. Words that other white space parts stay together, as they don't begin with a space.
+SPACED_WORD = r"\s*\S+(?:[^\S ]\s*\S*)*|\s+"
+#: Texts that a tokenizer alters if it tidies spaces, letter case or compatible signs before it reads a text.
+CHANGEABLE = ("  a  B ", " \ufb01 \u2460 \uff21\u00a0e\u0301\t\n x")
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -38,68 +40,109 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(rest)}
 
 
-class ByteLevelTokenizer:
-    """Ids of a byte-level BPE in the JSON form of the ``tokenizers`` library; special tokens' strings are ordinary text."""
-
-    def __init__(self, file: bytes):
-        from tokenizers import Tokenizer
-
-        split = json.loads(file)["pre_tokenizer"]
-        if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
-            raise ValueError("the first tokenizer has to be byte-level BPE with the common split pattern")
-        tokenizer = Tokenizer.from_str(file.decode())
-        letters = byte_letters()
-        bytes_of = {letter: b for b, letter in letters.items()}
-        self.tokens = {}
-        for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
-            self.tokens[i] = bytes(bytes_of[c] for c in token) if all(c in bytes_of for c in token) else token.encode()
-        merge = tokenizer.model.tokenize
-        self._owner = tokenizer
-        self._split = regex.compile(SPLIT_PATTERN)
-        self._ids = PieceIds(lambda piece: [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))])
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._ids.__getitem__, pieces(self._split, text))))
+def byte_level_coder(file: bytes) -> BytePairCoder:
+    """The byte-level BPE of a JSON file of the ``tokenizers`` library; special tokens' strings are ordinary text."""
+    content = json.loads(file)
+    split, model = content["pre_tokenizer"], content["model"]
+    if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+        raise ValueError("the first tokenizer has to be byte-level BPE with the common split pattern")
+    special = {token["content"] for token in content["added_tokens"]}
+    bytes_of = {letter: b for b, letter in byte_letters().items()}
+    merges = (merge if isinstance(merge, list) else merge.split(" ") for merge in model["merges"])
+    made = [model["vocab"]["".join(merge)] for merge in merges]
+    if made != sorted(made):
+        raise ValueError("ids have to be in the order of merges")
+    return BytePairCoder({bytes(bytes_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special})
 
 
 class PieceTokenizer:
-    """Ids of a ``sentencepiece`` model with byte fallback, which puts a space before the text."""
+    """Ids of a ``sentencepiece`` model with byte fallback, which puts a space before the text.
+
+    Texts are read word by word if no token goes on from a word into the next
+    space and the model doesn't change texts first; else they are read whole.
+    """
 
     def __init__(self, file: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self._model = SentencePieceProcessor(model_proto=file)
         names = map(self._model.id_to_piece, range(self._model.get_piece_size()))
-        self.tokens = {i: bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)}
-
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text, num_threads=1)
+        tokens = [bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.tokens = pa.array(tokens, pa.binary())
+        unchanged = all(b"".join(tokens[i] for i in self._model.encode(t[1:])) == t.encode() for t in CHANGEABLE)
+        apart = unchanged and " ".encode() in tokens and not any(re.search(rb"[^ ] ", token) for token in tokens)
+        self._words = WordIds(re.compile(SPACED_WORD if apart else r"(?s).+"), self._word_ids)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts that begin with the space that the model puts there."""
+        return self._words.of_texts(texts)
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        ids = self._model.encode([word[1:] for word in words], num_threads=1)
+        space = [self._model.piece_to_id("▁")]
+        return [np.array(i or space, np.int32).tobytes() for i in ids]
+
+
+class TokenAligner:
+    """Groups and links of texts in the tokens of two vocabularies."""
+
+    def __init__(self, a_file: bytes, b_file: bytes):
+        self._a, self._b = byte_level_coder(a_file), PieceTokenizer(b_file)
+        n_ids = max(len(self._a.tokens), len(self._b.tokens))
+        self._written = pa.array([f"{i}{sign}" for i in range(n_ids) for sign in ",|;"])
+
+    def aligned(self, texts: list[str | None]) -> Iterator[tuple[tuple[int, int, int, int], str, np.ndarray]]:
+        """For every text its numbers of tokens, groups and links, its groups as text and its links as a * 2^32 + b."""
+        spaced = [" " + text if text else "" for text in texts]
+        for text, a_ids, b_ids in zip(spaced, self._a.encode(spaced), self._b.encode(spaced)):
+            (a_ends, a_bytes), (b_ends, b_bytes) = _spelled(self._a.tokens, a_ids), _spelled(self._b.tokens, b_ids)
+            if not text or not a_bytes == b_bytes == text.encode():
+                yield (0, 0, 0, 0), "", np.zeros(0, np.int64)
+                continue
+            a_cuts, b_cuts = shared_ends(a_ends, b_ends)
+            links = links_of(a_ids, b_ids, a_ends, b_ends)
+            yield (len(a_ids), len(b_ids), len(a_cuts), len(links)), self._groups(a_ids, b_ids, a_cuts, b_cuts), links
+
+    def _groups(self, a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
+        """The ids of each group in order, as ``a1,a2|b1;a3|b2,b3``."""
+        a_signs, b_signs = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+        a_signs[a_cuts - 1], b_signs[b_cuts - 1] = 1, 2
+        a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        order = np.empty(len(a_ids) + len(b_ids), np.int64)
+        order[np.arange(len(a_ids)) + np.repeat(b_cuts - b_sizes, a_sizes)] = a_ids * 3 + a_signs
+        order[np.arange(len(b_ids)) + np.repeat(a_cuts, b_sizes)] = b_ids * 3 + b_signs
+        return _spelled(self._written, order)[1][:-1].decode()
+
+
+def _spelled(tokens: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Where each token ends in the string that they spell, and the string."""
+    if not len(ids):
+        return np.zeros(0, np.int32), b""
+    _, ends, joined = tokens.take(pa.array(ids)).buffers()
+    ends = np.frombuffer(ends, np.int32, len(ids) + 1)[1:]
+    return ends, joined.to_pybytes()[: ends[-1]]
+
+
+def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of either side end with each group."""
+    a_at = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    b_at = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    shared = sorted(a_at.keys() & b_at.keys())
+    return tuple(np.fromiter(map(at.__getitem__, shared), np.int64, len(shared)) for at in (a_at, b_at))
+
+
+def links_of(a_ids: np.ndarray, b_ids: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
+    """The links inside all groups: one for each end of either side, between the two tokens that hold the byte before it."""
+    ends = np.sort(np.concatenate([a_ends, b_ends]))
+    ends = ends[np.diff(ends, append=-1) != 0]
+    a, b = a_ids[np.searchsorted(a_ends, ends)], b_ids[np.searchsorted(b_ends, ends)]
+    return a.astype(np.int64) << 32 | b
 
 
 @lru_cache(maxsize=2)
-def tokenizers_of(a_file: bytes, b_file: bytes) -> tuple[ByteLevelTokenizer, PieceTokenizer]:
-    """Both tokenizers, loaded once per worker."""
-    return ByteLevelTokenizer(a_file), PieceTokenizer(b_file)
-
-
-def groups_of(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Token numbers ``a_from, a_to, b_from, b_to`` of every group, in order."""
-    a_at = {end: number for number, end in enumerate(a_ends, 1)}
-    b_at = {end: number for number, end in enumerate(b_ends, 1)}
-    a = b = 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        a_to, b_to = a_at[end], b_at[end]
-        yield a, a_to, b, b_to
-        a, b = a_to, b_to
-
-
-def links_of(a_ends: list[int], b_ends: list[int], a: int, a_to: int, b: int, b_to: int) -> Iterator[tuple[int, int]]:
-    """Numbers of the tokens of one group whose bytes overlap; a group's tokens begin and end at the same bytes."""
-    while a < a_to and b < b_to:
-        yield a, b
-        a_end, b_end = a_ends[a], b_ends[b]
-        a += a_end <= b_end
-        b += b_end <= a_end
+def aligner(a_file: bytes, b_file: bytes) -> TokenAligner:
+    """One aligner per worker and pair of vocabularies."""
+    return TokenAligner(a_file, b_file)
 
 
 def aligned(docs: DataFrame, a_path: str | None = None, b_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,51 +166,26 @@ def token_groups(docs: DataFrame, a_path: str | None = None, b_path: str | None
     ``groups`` lists the ids of each group in order, as ``a1,a2|b1;a3|b2,b3``.
     """
     a_file, b_file = file_bytes(a_path or tokenizer_file(BYTE_LEVEL_FILE)), file_bytes(b_path or tokenizer_file(PIECE_FILE))
-    pair = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
+    pair = [pa.field(name, pa.int32()) for name in ("a", "b", "times")]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_side, b_side = tokenizers_of(a_file, b_file)
+        both = aligner(a_file, b_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_DOCS):
-                part = batch.slice(start, BATCH_DOCS)
-                counts, texts, sizes, pairs = [], [], [0], []
-                for text in part.column(1):
-                    numbers, groups, linked = _aligned_text(a_side, b_side, text.as_py())
-                    counts.append(numbers)
-                    texts.append(groups)
-                    pairs += ((a, b, n) for (a, b), n in linked.items())
-                    sizes.append(len(pairs))
-                columns = [pa.array(c, pa.int64()) for c in zip(*counts)]
-                fields = [pa.array(c, pa.int32()) for c in (zip(*pairs) if pairs else ((), (), ()))]
-                lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(fields, fields=list(pair)))
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns, pa.array(texts, pa.string()), lists], names=[id_col, *_COUNTS, "groups", "pairs"])
+            for part in runs_of_texts(batch):
+                numbers, groups, links = zip(*both.aligned(part.column(1).to_pylist()))
+                links, times = zip(*(np.unique(one, return_counts=True) for one in links))
+                ends = pa.array(accumulate(map(len, links), initial=0), pa.int32())
+                links = np.concatenate(links)
+                fields = [pa.array(c.astype(np.int32)) for c in (links >> 32, links & 0xFFFFFFFF, np.concatenate(times))]
+                lists = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, fields=pair))
+                columns = [pa.array(c, pa.int64()) for c in zip(*numbers)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns, pa.array(groups, pa.string()), lists], names=[id_col, *_COUNTS, "groups", "pairs"])
 
     docs = docs.select(id_col, text_col)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.mapInArrow(align, f"`{id_col}` {kind}, {', '.join(f'{c} long' for c in _COUNTS)}, groups string, pairs array<struct<a:int,b:int,times:int>>")
 
 
-def _aligned_text(a_side: ByteLevelTokenizer, b_side: PieceTokenizer, text: str | None) -> tuple[tuple[int, int, int, int], str, dict[tuple[int, int], int]]:
-    """Numbers of tokens, groups and links of a text, its groups as text, and how often it links each pair of ids."""
-    none = (0, 0, 0, 0), "", {}
-    if not text:
-        return none
-    a_ids, b_ids = a_side.encode(" " + text), b_side.encode(text)
-    a_bytes, b_bytes = [a_side.tokens[i] for i in a_ids], [b_side.tokens[i] for i in b_ids]
-    if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
-        return none
-    a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-    groups, linked = [], []
-    for a, a_to, b, b_to in groups_of(a_ends, b_ends):
-        if a_to - a == b_to - b == 1:
-            groups.append(f"{a_ids[a]}|{b_ids[b]}")
-            linked.append((a_ids[a], b_ids[b]))
-        else:
-            groups.append(",".join(map(str, a_ids[a:a_to])) + "|" + ",".join(map(str, b_ids[b:b_to])))
-            linked += [(a_ids[x], b_ids[y]) for x, y in links_of(a_ends, b_ends, a, a_to, b, b_to)]
-    return (len(a_ids), len(b_ids), len(groups), len(linked)), ";".join(groups), Counter(linked)
-
-
 def pair_counts(links: DataFrame) -> DataFrame:
     """``a, b, n_docs, best``: how many rows of ``aligned`` link two ids, and whether that is the most for this ``a``."""
     pairs = links.select(F.explode("pairs").alias("pair")).groupBy("pair.a", "pair.b").agg(F.count("*").alias("n_docs"))

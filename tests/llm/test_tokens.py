@@ -30,6 +30,11 @@ def reference_encoder() -> tiktoken.Encoding:
     return tiktoken.Encoding("made", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
 
 
+def made_up_words(n: int = 5000) -> list[str]:
+    rng = random.Random(5)
+    return ["".join(rng.choice("aeinorst'é漢 ") for _ in range(rng.randrange(1, 70))) for _ in range(n)]
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     texts = TEXTS + made_up_texts()
     docs = spark.createDataFrame([(None if k == 3 else k // 2, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, ids string")
@@ -44,11 +49,26 @@ def test_long_pieces_and_long_texts(monkeypatch):
     coder = byte_bpe.coder(byte_bpe.file_bytes(byte_bpe.tokenizer_file(byte_bpe.RANKS_FILE)), byte_bpe.SPLIT_PATTERN)
     encode = reference_encoder().encode_ordinary
     for text in ("na" * 100_000, "é" * 100_000, "ab cd" * 1000):
-        assert coder.encode(text).tolist() == encode(text)
+        assert coder.encode([text])[0].tolist() == encode(text)
     monkeypatch.setattr(byte_bpe, "LISTED", 10)
-    assert coder.encode("it's a text of several pieces").tolist() == encode("it's a text of several pieces")
+    monkeypatch.setattr(byte_bpe, "RUN", 2)
+    assert coder.encode(["it's a text of several pieces"])[0].tolist() == encode("it's a text of several pieces")
     with pytest.raises(ValueError):
-        byte_bpe.BytePairCoder(b"YQ== 0\n")
+        byte_bpe.BytePairCoder({b"a": 0})
+
+
+@pytest.mark.parametrize("remembered", [0, 3000, 400_000])
+def test_many_new_words_at_once(monkeypatch, remembered):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", remembered)
+    ranks = byte_bpe.ranks_of(byte_bpe.file_bytes(byte_bpe.tokenizer_file(byte_bpe.RANKS_FILE)))
+    texts = made_up_words()
+    want = reference_encoder().encode_ordinary_batch(texts)
+    coder = byte_bpe.BytePairCoder(ranks)
+    for _ in range(2):
+        got = [ids.tolist() for start in range(0, len(texts), 1000) for ids in coder.encode(texts[start : start + 1000])]
+        assert got == want
+    other = byte_bpe.BytePairCoder(ranks, r"(?s).{1,7}")  # pieces that go on from words into spaces
+    assert b"".join(other.tokens[i].as_py() for i in other.encode(["a bc  def"])[0].tolist()) == b"a bc  def"
 
 
 def brute_force_alignment(text: str | None) -> tuple[list[int], list[int], list[tuple], list[tuple[int, int]]]:
