@@ -322,8 +322,8 @@ def _repeats(homes: int, length: int):
     return find
 
 
-def _cut(length: int):
-    """Kept text of every document, and what was removed."""
+def _cut(length: int, as_text: bool):
+    """Kept bytes of every document, or the whole characters among them, and what was removed."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _by_home(batches):
@@ -343,19 +343,19 @@ def _cut(length: int):
                         removed += y - at
                         at = y
                 kept = b"".join([*kept, text[at:]])
-                out.append((own, len(text), removed, n, kept))
+                out.append((own, len(text), removed, n, kept.decode("utf-8", "ignore") if as_text else kept))
                 held += len(kept)
                 if held > BLOCK_BYTES:
-                    yield _result(out)
+                    yield _result(out, as_text)
                     out, held = [], 0
             if out:
-                yield _result(out)
+                yield _result(out, as_text)
 
     return cut
 
 
-def _result(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+def _result(rows: list[tuple], as_text: bool) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -378,8 +378,8 @@ def repeats_removed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.select("_key", "id").join(cut, "_key").drop("_key")
 
 
-def _cut_rows(docs: DataFrame, length: int) -> DataFrame:
-    """``repeats_removed`` for rows ``id, text`` with unique ids."""
+def _cut_rows(docs: DataFrame, length: int, as_text: bool = False) -> DataFrame:
+    """``repeats_removed`` for rows ``id, text`` with unique ids; ``kept`` is binary or a string."""
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM}")
     homes = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
@@ -388,7 +388,9 @@ def _cut_rows(docs: DataFrame, length: int) -> DataFrame:
     packed = docs.mapInArrow(_packed(homes), _MOVE)
     pieces = _moved(packed.unionByName(shared)).mapInArrow(_shared_pieces(homes, length), _MOVE)
     spans = written(_moved(pieces).mapInArrow(_repeats(homes, length), _MOVE), "repeated-spans")
-    return _moved(packed.unionByName(spans)).mapInArrow(_cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _moved(packed.unionByName(spans)).mapInArrow(
+        _cut(length, as_text), f"id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
+    )
 
 
 def texts_without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -397,15 +399,9 @@ def texts_without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Bytes of a character that was cut in half go with the cut. Rows that lose
     their whole text are dropped.
     """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(1)], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=[key, new_text])
-
     key, new_text = free_name(docs, "_key"), free_name(docs, "_kept")
     rows = with_row_key(docs, id_col, key)
-    cut = _cut_rows(rows.select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text")), length).where("n_removed < n_bytes or n_bytes = 0")
-    kept = cut.select("id", "kept").mapInArrow(decode, f"{key} long, {new_text} string")
+    cut = _cut_rows(rows.select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text")), length, as_text=True)
+    kept = cut.where("n_removed < n_bytes or n_bytes = 0").select(F.col("id").alias(key), F.col("kept").alias(new_text))
     rest = rows.drop(text_col).join(kept, key)
     return rest.select(*[F.col(new_text).alias(c) if c == text_col else F.col(c) for c in docs.columns])
