@@ -22,6 +22,7 @@ from farelane.plans import lines as line_plans
 from farelane.plans import operations, places
 from farelane.plans import sql as sql_plans
 from farelane.plans import zoned as zoned_plans
+from farelane.sources.arrivals import apply_new_files
 from farelane.sources.readers import CSV_TIMESTAMP_FORMAT, load_table, read_geo_trips, read_trip_lines, read_trips, read_zones
 from farelane.sources.schemas import ZONED_TRIPS_SCHEMA
 
@@ -422,7 +423,7 @@ def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, log = f"{base}/target", f"{base}/log"
     trips = zoned_trips(spark, tables_dir)
     incremental_merge(spark, trips, target, log, stop_after=10)
-    incremental_merge(spark, trips, target, log)
+    apply_new_files(spark, _path(tables_dir, "zoned_trips"), f"{base}/files", lambda rows: incremental_merge(spark, rows, target, log))
     return read_target(spark, target)
 
 
@@ -433,7 +434,7 @@ def refresh_daily_zone_report(spark: SparkSession, tables_dir: str) -> DataFrame
     target = results_base(spark, "daily_zone_report")
     trips = zoned_trips(spark, tables_dir)
     zone_report.refresh(spark, trips, target, stop_after=10)
-    zone_report.refresh(spark, trips, target)
+    apply_new_files(spark, _path(tables_dir, "zoned_trips"), f"{target}/files", lambda rows: zone_report.refresh(spark, rows, target))
     return zone_report.read_report(spark, target)
 
 

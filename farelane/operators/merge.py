@@ -14,7 +14,8 @@ merging the batches one by one into a single table, whatever the split:
   batch, and a restarted run resumes at the next one.
 
 Trips are seldom delivered again, so all batch folders together are hardly
-larger than the table that they stand for.
+larger than the table that they stand for. The rows of new files are enough to
+merge a day further; ``farelane.sources.arrivals`` finds them.
 """
 
 from __future__ import annotations

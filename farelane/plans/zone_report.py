@@ -10,8 +10,9 @@ know what they replace.
 
 A batch replaces its own folders, so applying it again changes nothing, and it
 is logged only after both are written, so a stopped run resumes with it. If
-rows are added to a day that was applied already, that day and those after it
-are applied again.
+rows are added to a day that was applied already, the changes of that day and
+those after it are worked out again from the stored versions; only the added
+rows have to be passed in (``farelane.sources.arrivals`` finds them).
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ def _replace(df: DataFrame, path: str) -> None:
 def refresh(spark: SparkSession, trips: DataFrame, target: str, stop_after: int | None = None) -> list[str]:
     """Apply the batches of ``trips`` that the report at ``target`` lacks, in date order; returns their days.
 
+    So are later days that were applied before, as their changes may differ now.
     All of them are applied in one job: each trip's versions are put in the
     order of their batches, and every one takes the place of the one before.
     ``stop_after`` applies that many batches at most; a later call resumes.
@@ -59,16 +61,15 @@ def refresh(spark: SparkSession, trips: DataFrame, target: str, stop_after: int
     """
     keyed = trips.where(F.col("trip_id").isNotNull()).withColumn("_batch_key", arrival_date_batches(trips))
     states, done = batch_states(keyed), merged_batches(spark, f"{target}/log")
-    open_days = [day for day, state in sorted(states.items()) if state not in done.get(day, ())]
-    pending = [day for day in sorted(states) if open_days and day >= open_days[0]][:stop_after]
-    if not pending:
+    fresh = [day for day, state in sorted(states.items()) if state not in done.get(day, ())][:stop_after]
+    if not fresh:
         return []
-    # The days that follow have to be applied anew as well, even if this run stops before them.
-    stale = [day for day in sorted(states) if day > pending[-1] and day in done]
-    pending += stale
-    rows = keyed.where(arrival_date_range(pending) & F.col("_batch_key").isin(pending))
-    new = rows.groupBy("trip_id", F.col("_batch_key").alias(BATCH_COLUMN)).agg(F.max(_version()).alias("version"))
-    _replace(new, f"{target}/versions")
+    pending = sorted({*fresh, *(day for day in done if day > fresh[0])})
+    rows = keyed.where(arrival_date_range(fresh) & F.col("_batch_key").isin(fresh))
+    rows = rows.select("trip_id", _version().alias("version"), F.col("_batch_key").alias(BATCH_COLUMN))
+    held = read_if_present(spark, f"{target}/versions", VERSIONS).where(F.col(BATCH_COLUMN).isin(fresh))
+    latest = rows.unionByName(held).groupBy("trip_id", BATCH_COLUMN).agg(F.max("version").alias("version"))
+    _replace(latest.checkpoint(), f"{target}/versions")
     versions = read_if_present(spark, f"{target}/versions", VERSIONS)
     new = versions.where(F.col(BATCH_COLUMN).isin(pending))
     held = versions.where(F.col(BATCH_COLUMN) < pending[0]).join(new.select("trip_id").distinct(), "trip_id", "left_semi")
@@ -87,7 +88,7 @@ def refresh(spark: SparkSession, trips: DataFrame, target: str, stop_after: int
     # An empty change for every batch, so that its folder is replaced even if it changed nothing.
     nothing = spark.createDataFrame([(None, None, 0, None, day) for day in pending], CHANGES)
     _replace(changes.where("trips != 0 or revenue != 0").unionByName(nothing), f"{target}/changes")
-    log = [(day, states[day]) for day in pending]
+    log = [(day, states[day]) for day in fresh]
     spark.createDataFrame(log, f"{BATCH_COLUMN} string, state bigint").write.mode("append").parquet(f"{target}/log")
     return pending
 

@@ -23,9 +23,9 @@ from farelane.sources.schemas import (
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Read a Parquet table; filters and projections push into the scan."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
