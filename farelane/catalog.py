@@ -409,6 +409,13 @@ def zone_hour_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
 
 
+def zone_demand_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasting levels of daily pickups per zone in the first quarter of 2024."""
+    from farelane.plans.demand_levels import zone_demand_levels as run
+
+    return run(zoned_trips(spark, tables_dir), date(2024, 1, 1), date(2024, 3, 31))
+
+
 def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from farelane.plans.models import pickup_hotspot_clusters as run
 
