@@ -90,8 +90,11 @@ def test_nearest_is_exact(spark, monkeypatch):
     for q in (k for k in whole if k % 50 == 0):
         best = sorted((-int(v @ whole[q]), k) for k, v in whole.items() if k != q)[:5]
         want += [(q, n + 1, k, -s) for n, (s, k) in enumerate(best)]
-    monkeypatch.setattr(nearest, "CHUNK_QUERIES", 10)
-    assert sorted(map(tuple, nearest.nearest(vectors, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
+    for blocks, cells in ((7, 256), (2048, 4)):
+        monkeypatch.setattr(nearest, "QUERIES", blocks)
+        monkeypatch.setattr(nearest, "BLOCK", blocks)
+        monkeypatch.setattr(nearest, "CELLS", cells)
+        assert sorted(map(tuple, nearest.nearest(vectors, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
     assert nearest.nearest(vectors.where("vec_id = 50"), F.lit(True)).count() == 0
 
 
@@ -102,6 +105,16 @@ def test_nearest_of_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, got)) == sorted([(50, 1, 1, 256 * 128), (50, 2, 2, 256 * 64)] * 2)
 
 
+def test_cells_bound_every_inner_product():
+    rng = np.random.default_rng(5)
+    for spread in (3, 1000, 1 << 40):
+        vectors, queries = rng.integers(-spread, spread, (50, 6)), rng.integers(-300, 300, (20, 6))
+        lower, upper = nearest.bounds(queries, *nearest.in_cells(vectors))
+        exact = queries @ vectors.T
+        assert (lower <= exact).all() and (exact <= upper).all()
+        assert spread > 3 or (lower == upper).all()
+
+
 def test_main_text():
     page = """<html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body class="has-sidebar"><div id=menu><ul><li>Home<li>News</ul></div>
       <div class="story"><h1>On &amp; off</h1><div class="text"><p>First, with <b>bold</b>, and<br>a&nbsp;break.<p>Second &lt;b&gt; one &amp;amp; more.</div>
