@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 import numpy as np
@@ -90,10 +91,9 @@ def test_nearest_is_exact(spark, monkeypatch):
     for q in (k for k in whole if k % 50 == 0):
         best = sorted((-int(v @ whole[q]), k) for k, v in whole.items() if k != q)[:5]
         want += [(q, n + 1, k, -s) for n, (s, k) in enumerate(best)]
-    for blocks, cells in ((7, 256), (2048, 4)):
+    for blocks in (7, 2048):
         monkeypatch.setattr(nearest, "QUERIES", blocks)
         monkeypatch.setattr(nearest, "BLOCK", blocks)
-        monkeypatch.setattr(nearest, "CELLS", cells)
         assert sorted(map(tuple, nearest.nearest(vectors, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
     assert nearest.nearest(vectors.where("vec_id = 50"), F.lit(True)).count() == 0
 
@@ -181,6 +181,25 @@ def test_chat_trees_share_and_restore(spark):
     assert found == talks
 
 
+@pytest.mark.parametrize("shared, most_tokens", [(4096, 1 << 20), (2, 300)])
+def test_conversations_read_back_whole(spark, monkeypatch, shared, most_tokens):
+    monkeypatch.setattr(chat_tree, "SHARED_TURNS", shared)
+    # Made-up turns. Two conversations have most of all turns, one of them without an id; many are copies or begin alike.
+    talks = {k: [(("user", "assistant")[n % 2], f"{n} {k % (2 + n)} <|im_end|>\né") for n in range(k % 7 + 1)] for k in range(150)}
+    talks[500] = [("assistant" if n % 3 else "", f"turn {n}") for n in range(30000)]
+    talks[None] = talks[500][:25000]
+    rows = [(k, n or None, role or None, text) for k, turns in talks.items() for n, (role, text) in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    got = chat_tree.read_back(chat_tree.prefix_trees(turns, most_tokens=most_tokens)).collect()
+    want = []
+    for k, said in talks.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        learned = "".join(text for role, text in said if role == "assistant")
+        formatted = sum(len(chat_tree.framed(role, text)[0]) for role, text in said)
+        want.append((k, len(said), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest(), formatted))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_connected_groups(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     got = {r[0]: r[1] for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}
