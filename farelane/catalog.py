@@ -21,6 +21,7 @@ from farelane.plans import idle_taxis, jobs
 from farelane.plans import lines as line_plans
 from farelane.plans import operations, places
 from farelane.plans import sql as sql_plans
+from farelane.plans import vendor_statements
 from farelane.plans import zoned as zoned_plans
 from farelane.sources.arrivals import apply_new_files
 from farelane.sources.readers import CSV_TIMESTAMP_FORMAT, load_table, read_geo_trips, read_trip_lines, read_trips, read_zones
@@ -356,6 +357,12 @@ def zone_flow_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
 
 
+def zone_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farelane.plans.graphs import zone_communities as run
+
+    return run(zoned_trips(spark, tables_dir), zones(spark, tables_dir))
+
+
 # ---- places ---------------------------------------------------------------------------
 
 # A month, a span across two months and the quarter of the coordinate trips.
@@ -445,6 +452,15 @@ def refresh_daily_zone_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return zone_report.read_report(spark, target)
 
 
+def close_monthly_vendor_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements of all months, closed in two runs of which the first stops after two months, read back."""
+    target = results_base(spark, "vendor_statements")
+    trips = zoned_trips(spark, tables_dir)
+    vendor_statements.close_months(spark, trips, target, stop_after=2)
+    vendor_statements.close_months(spark, trips, target)
+    return vendor_statements.read_statements(spark, target)
+
+
 # ---- running a fleet ------------------------------------------------------------------
 
 

@@ -553,6 +553,36 @@ SELECT pickup_date, zone_id, max_by(trips, n) AS trips, CAST(max_by(revenue, n)
 FROM compared GROUP BY pickup_date, zone_id HAVING MAX(n) = (SELECT MAX(n) FROM days)
 """
 
+# Worked out for every month from all deliveries up to its end.
+MONTHLY_VENDOR_STATEMENTS = """
+WITH rows AS (
+    SELECT trip_id, VendorID AS vendor_id, total_amount, received_at,
+           min(date_trunc('month', received_at)) OVER (PARTITION BY trip_id) AS first_month
+    FROM zoned_trips
+), months AS (
+    SELECT DISTINCT date_trunc('month', received_at) AS month FROM zoned_trips
+), standing AS (
+    SELECT month, first_month, vendor_id, coalesce(round(total_amount * 100)::HUGEINT, 0) AS cents
+    FROM months JOIN rows ON received_at < month + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (
+        PARTITION BY month, trip_id ORDER BY received_at DESC, total_amount DESC NULLS LAST, vendor_id NULLS LAST
+    ) = 1
+), seen AS (
+    SELECT DISTINCT month, vendor_id FROM months JOIN rows ON received_at < month + INTERVAL 1 MONTH
+), sums AS (
+    SELECT seen.month, seen.vendor_id,
+           count(*) FILTER (first_month = seen.month) AS new_trips,
+           coalesce(sum(cents) FILTER (first_month = seen.month), 0) AS billed,
+           coalesce(sum(cents), 0) AS balance
+    FROM seen LEFT JOIN standing ON seen.month = standing.month AND seen.vendor_id IS NOT DISTINCT FROM standing.vendor_id
+    GROUP BY ALL
+)
+SELECT month::DATE AS statement_month, vendor_id, new_trips, billed / 100 AS billed,
+       (balance - billed - coalesce(lag(balance) OVER (PARTITION BY vendor_id ORDER BY month), 0)) / 100 AS adjustments,
+       balance / 100 AS balance
+FROM sums
+"""
+
 STATEMENTS: dict[str, str] = {
     "partition_trips_by_month": PARTITION_TRIPS_BY_MONTH,
     "incremental_trip_merge": LATEST_TRIP_VERSIONS,
@@ -603,6 +633,7 @@ STATEMENTS: dict[str, str] = {
     "unmatched_zone_ids": UNMATCHED_ZONE_IDS,
     "zone_label_collisions": ZONE_LABEL_COLLISIONS,
     "refresh_daily_zone_report": DAILY_ZONE_REPORT,
+    "close_monthly_vendor_statements": MONTHLY_VENDOR_STATEMENTS,
     "latest_trip_versions": LATEST_TRIP_VERSIONS,
     "parse_trip_lines": PARSE_TRIP_LINES,
     "hourly_pickup_centroid_text": HOURLY_PICKUP_CENTROID_FROM_LINES,

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.communities import communities
 from farelane.operators.graph import bfs_hops, connected_components, pagerank, spanning_forest
 from farelane.operators.lookup import known_zone_ids
 
@@ -108,3 +109,9 @@ def zone_flow_backbone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     links = zone_flow_edges(trips, zones).groupBy(a.alias("src"), b.alias("dst")).agg(F.sum("w").alias("trips"))
     kept = spanning_forest(links, [-F.col("trips"), F.col("src"), F.col("dst")])
     return kept.select(F.col("src").cast("int").alias("zone_a"), F.col("dst").cast("int").alias("zone_b"), "trips")
+
+
+def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Regions of zones that keep more trips inside than chance would: ``location_id, community, modularity``."""
+    found = communities(zone_vertices(zones), zone_flow_edges(trips, zones))
+    return found.select(F.col("id").cast("int").alias("location_id"), F.col("community").cast("int"), "modularity")
