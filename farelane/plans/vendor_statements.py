@@ -13,7 +13,7 @@ month that isn't, and replaces what was left of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.money import MONEY_TYPE, cents
@@ -21,11 +21,17 @@ from farelane.streaming.feeds import read_if_present
 
 TRIPS = f"trip_id bigint, trip struct<vendor_id:int,amount:{MONEY_TYPE}>, month string"
 _SUM = "decimal(38,2)"
+#: Files at most that the trips of a month are written to.
+FILES = 256
 STATEMENTS = f"vendor_id int, new_trips bigint, billed {_SUM}, adjustments {_SUM}, balance {_SUM}, month string"
 
 
-def _replace(df: DataFrame, month: str, path: str) -> None:
-    df = df.withColumn("month", F.lit(month))
+def _month() -> Column:
+    """First day of the month of arrival, as text."""
+    return F.date_format("received_at", "yyyy-MM-01")
+
+
+def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
@@ -42,49 +48,58 @@ def close_months(spark: SparkSession, deliveries: DataFrame, target: str, stop_a
     last = max(closed, default=None)
     # A range that the scan can use to skip months that are closed.
     fresh = rows.where(F.col("received_at") >= F.timestamp_add("MONTH", F.lit(1), F.lit(last).cast("timestamp_ntz"))) if last else rows
-    months = fresh.select(F.date_format(F.trunc("received_at", "month"), "yyyy-MM-dd").alias("month")).where("month is not null").distinct()
+    months = fresh.select(_month().alias("month")).where("month is not null").distinct()
     pending = sorted(r[0] for r in months.collect())[:stop_after]
-    for month in pending:
-        _close(spark, rows, target, month, last)
-        spark.createDataFrame([(month,)], "month string").write.mode("append").parquet(f"{target}/closed")
-        last = month
+    if pending:
+        _close(spark, rows, target, pending, last)
+        spark.createDataFrame([(month,) for month in pending], "month string").coalesce(1).write.mode("append").parquet(f"{target}/closed")
     return pending
 
 
-def _close(spark: SparkSession, rows: DataFrame, target: str, month: str, last: str | None) -> None:
-    start = F.lit(month).cast("timestamp_ntz")
-    rows = rows.where((F.col("received_at") >= start) & (F.col("received_at") < F.timestamp_add("MONTH", F.lit(1), start)))
+def _close(spark: SparkSession, rows: DataFrame, target: str, months: list[str], last: str | None) -> None:
+    """Write the trips and statements of ``months``, all in one pass; ``last`` is the month closed before them."""
+    start, end = F.lit(months[0]).cast("timestamp_ntz"), F.timestamp_add("MONTH", F.lit(1), F.lit(months[-1]).cast("timestamp_ntz"))
+    rows = rows.where((F.col("received_at") >= start) & (F.col("received_at") < end)).withColumn("month", _month())
     trip = F.struct(F.col("VendorID").alias("vendor_id"), F.coalesce(cents("total_amount"), F.lit(0).cast(MONEY_TYPE)).alias("amount"))
     # The row received last counts, then the greater amount and the smaller vendor, missing values last.
     version = F.struct("received_at", "total_amount", -F.col("VendorID"))
-    _replace(rows.groupBy("trip_id").agg(F.max_by(trip, version).alias("trip")), month, f"{target}/trips")
+    latest = rows.groupBy("trip_id", "month").agg(F.max_by(trip, version).alias("trip"))
+    _replace(latest.repartition("month", F.pmod(F.xxhash64("trip_id"), F.lit(FILES))), f"{target}/trips")
 
     trips = read_if_present(spark, f"{target}/trips", TRIPS)
-    new = trips.where(F.col("month") == month).select("trip_id", F.col("trip").alias("now"))
-    held = trips.where(F.col("month") < month).join(new, "trip_id", "left_semi")
-    held = held.groupBy("trip_id").agg(F.max_by("trip", "month").alias("before"))
-    none, first = F.lit(0).cast(MONEY_TYPE), F.col("before").isNull()
+    new = trips.where(F.col("month").between(months[0], months[-1]))
+    held = trips.where(F.col("month") < months[0]).join(new.select("trip_id"), "trip_id", "left_semi")
+    held = held.groupBy("trip_id").agg(F.max_by("trip", "month").alias("trip")).withColumn("month", F.lit(""))
+    before = F.lag("trip").over(Window.partitionBy("trip_id").orderBy("month"))
+    steps = new.unionByName(held).withColumn("before", before).where("month != ''")
 
-    def entry(vendor, new_trips, billed, change, balance=none):
-        fields = {"vendor_id": vendor, "new_trips": new_trips, "billed": billed, "change": change, "balance": balance}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    gained = entry(F.col("now.vendor_id"), first.cast("long"), F.when(first, F.col("now.amount")).otherwise(none), F.col("now.amount"))
-    lost = entry(F.col("before.vendor_id"), F.lit(0).cast("long"), none, (-F.col("before.amount")).cast(MONEY_TYPE))
-    booked = new.join(held, "trip_id", "left").select(F.explode(F.when(first, F.array(gained)).otherwise(F.array(gained, lost))).alias("e"))
-    # Vendors without a trip of their own at the month's end have a statement too.
-    zero = F.lit(0).cast("long")
-    seen = rows.select(F.col("VendorID").alias("vendor_id")).distinct().select(entry(F.col("vendor_id"), zero, none, none).alias("e"))
-    earlier = read_if_present(spark, f"{target}/statements", STATEMENTS).where(F.col("month") == F.lit(last))
-    earlier = earlier.select(entry(F.col("vendor_id"), zero, none, none, F.col("balance")).alias("e"))
-    sums = booked.union(seen).select("e.*").unionByName(earlier.select("e.*")).groupBy("vendor_id").agg(
-        F.sum("new_trips").alias("new_trips"), *[F.sum(c).cast(_SUM).alias(c) for c in ("billed", "change", "balance")]
-    )
-    statement = sums.select(
-        "vendor_id", "new_trips", "billed", (F.col("change") - F.col("billed")).cast(_SUM).alias("adjustments"), (F.col("balance") + F.col("change")).cast(_SUM).alias("balance")
+    # A new trip is billed; a later version takes the place of the one before, maybe at another vendor.
+    none, first = F.lit(0).cast(MONEY_TYPE), F.col("before").isNull()
+    gained = _entry(F.col("trip.vendor_id"), F.col("trip.amount"), first.cast("long"), F.when(first, F.col("trip.amount")).otherwise(none))
+    lost = _entry(F.col("before.vendor_id"), (-F.col("before.amount")).cast(MONEY_TYPE))
+    booked = steps.select("month", F.explode(F.when(first, F.array(gained)).otherwise(F.array(gained, lost))).alias("e"))
+    booked = booked.select("month", "e.*").groupBy("month", "vendor_id").agg(*[F.sum(c).alias(c) for c in ("change", "new_trips", "billed")])
+
+    balances = read_if_present(spark, f"{target}/statements", STATEMENTS).where(F.col("month") == F.lit(last)).select(F.lit("").alias("month"), "vendor_id", "balance")
+    # From the month in which a vendor is first seen on, each month has a statement of it, if only of its balance.
+    seen = rows.select("month", F.col("VendorID").alias("vendor_id")).distinct().unionByName(balances.select("month", "vendor_id"))
+    seen = seen.groupBy("vendor_id").agg(F.min("month").alias("since"))
+    every = seen.select("vendor_id", "since", F.explode(F.array(*map(F.lit, months))).alias("month")).where("month >= since").drop("since")
+    parts = booked.unionByName(every, allowMissingColumns=True).unionByName(balances.withColumnRenamed("balance", "change"), allowMissingColumns=True)
+    sums = parts.groupBy("month", "vendor_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(_SUM).alias(c) for c in ("change", "new_trips", "billed")])
+    balance = F.sum("change").over(Window.partitionBy("vendor_id").orderBy("month")).cast(_SUM)
+    statements = sums.withColumn("balance", balance).where("month != ''").select(
+        "vendor_id", F.col("new_trips").cast("long"), "billed", (F.col("change") - F.col("billed")).cast(_SUM).alias("adjustments"), "balance", "month"
     )
-    # Written from a checkpoint: the folder it reads the last balances from is the one it is written to.
-    _replace(statement.coalesce(1).checkpoint(), month, f"{target}/statements")
+    # Written from a checkpoint: the last balances are read from the folder that the statements are written to.
+    _replace(statements.coalesce(1).checkpoint(), f"{target}/statements")
+
+
+def _entry(vendor: Column, change: Column, new_trips: Column | None = None, billed: Column | None = None) -> Column:
+    """What a trip adds to a vendor's statement."""
+    new_trips = F.lit(0).cast("long") if new_trips is None else new_trips
+    billed = F.lit(0).cast(MONEY_TYPE) if billed is None else billed
+    return F.struct(vendor.alias("vendor_id"), change.alias("change"), new_trips.alias("new_trips"), billed.alias("billed"))
 
 
 def read_statements(spark: SparkSession, target: str) -> DataFrame:
