@@ -7,7 +7,7 @@ latest version is associative (``farelane.operators.versions``), this equals
 merging the batches one by one into a single table, whatever the split:
 
 * merging a batch costs a write of that batch only, not a rewrite of the table,
-  and several pending batches are merged in one job;
+  and all pending batches are merged in one job, however many days they span;
 * re-applying a batch replaces its own folder with the same rows, so it
   changes nothing;
 * a progress log (``<log>``, one row per merged batch) records the last merged
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from farelane.operators.versions import TRIP_VERSION_ORDER, version_order
+from farelane.operators.versions import TRIP_VERSION_ORDER, latest_versions, version_order
 
 BATCH_COLUMN = "batch"
 # Batch of the rows that don't say when they arrived.
@@ -82,22 +82,30 @@ def merge_batches(
     holds of these batches already, replaces exactly the folders of these
     batches (dynamic partition overwrite); only then are the keys appended to
     the log. A stop between the two leaves batches written but unlogged, and
-    the rerun rewrites them identically.
+    the rerun rewrites them identically. Each batch is written by as few tasks
+    as its size allows, so that a day of few rows is one small file.
     """
     rows = keyed.where(F.col("_batch_key").isin(keys))
     if prune is not None:
         rows = rows.where(prune)
     columns = [c for c in rows.columns if c != "_batch_key"]
+    again = False
     try:
         held = spark.read.schema(rows.select(*columns, F.col("_batch_key").alias(BATCH_COLUMN)).schema).parquet(target)
         held = held.where(F.col(BATCH_COLUMN).isin(keys)).withColumnRenamed(BATCH_COLUMN, "_batch_key")
-        rows = rows.unionByName(held)
+        again = not held.isEmpty()
     except AnalysisException:
         pass  # the target doesn't exist yet
+    if again:
+        rows = rows.unionByName(held)
+    # Trips hardly repeat within a batch: rows are dealt out first and sorted once.
     best = F.max_by(F.struct(*[F.col(c) for c in columns]), version_order())
-    merged = rows.groupBy(F.col("_batch_key").alias(BATCH_COLUMN), id_column).agg(best.alias("_v")).checkpoint()
+    merged = rows.repartition("_batch_key", id_column).groupBy(F.col("_batch_key").alias(BATCH_COLUMN), id_column).agg(best.alias("_v"))
+    if again:
+        merged = merged.checkpoint()  # the folders that were read are replaced now
     (
         merged.select("_v.*", BATCH_COLUMN)
+        .hint("rebalance", BATCH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
@@ -113,7 +121,7 @@ def incremental_merge(
     target: str,
     log: str,
     batch_key: Column | None = None,
-    batches_per_job: int = 16,
+    batches_per_job: int | None = None,
     stop_after: int | None = None,
 ) -> list[str]:
     """Merge every batch of ``deliveries`` that is new or has new rows into ``target``, in key order.
@@ -122,9 +130,10 @@ def incremental_merge(
     in which case each job also filters ``received_at`` to its days, so the
     scan skips row groups of other days). What a batch holds is known from
     one small aggregate (one row per batch), so a day merged at noon is merged
-    again once the rest of it has arrived. Pending batches are merged in key order, ``batches_per_job`` per
-    Spark job; ``stop_after`` merges at most that many batches (a bounded
-    run) and a later call resumes. Returns the keys merged by this call.
+    again once the rest of it has arrived. Pending batches are merged in one
+    Spark job, or ``batches_per_job`` at a time in key order, each time reading
+    the deliveries once more; ``stop_after`` merges at most that many batches (a
+    bounded run) and a later call resumes. Returns the keys merged by this call.
     """
     key = arrival_date_batches(deliveries) if batch_key is None else batch_key
     keyed = deliveries.withColumn("_batch_key", key)
@@ -133,8 +142,9 @@ def incremental_merge(
     pending = sorted(k for k, state in states.items() if state not in done.get(k, ()))
     if stop_after is not None:
         pending = pending[:stop_after]
-    for i in range(0, len(pending), batches_per_job):
-        group = pending[i : i + batches_per_job]
+    size = batches_per_job or len(pending) or 1
+    for i in range(0, len(pending), size):
+        group = pending[i : i + size]
         prune = arrival_date_range(group) if batch_key is None else None
         merge_batches(spark, keyed, group, target, log, prune=prune, states=states)
     return pending
@@ -144,6 +154,4 @@ def read_target(spark: SparkSession, target: str, id_column: str = "trip_id",
                 order: tuple[str, ...] = TRIP_VERSION_ORDER) -> DataFrame:
     """The target table: per id, its latest version over all merged batches."""
     parts = spark.read.parquet(target)
-    columns = [c for c in parts.columns if c != BATCH_COLUMN]
-    best = F.max_by(F.struct(*[F.col(c) for c in columns]), version_order(order))
-    return parts.groupBy(id_column).agg(best.alias("_v")).select("_v.*")
+    return latest_versions(parts.drop(BATCH_COLUMN), id_column, order)

@@ -47,3 +47,23 @@ def test_rows_that_arrive_after_their_day_was_merged(spark, sf0001, workdir):
     incremental_merge(spark, rest, target, log, batches_per_job=50)
     want = _keys(latest_versions(trips.unionByName(undated)))
     assert same_rows(_keys(read_target(spark, target)), want) is None
+
+
+def test_many_days_take_one_pass(spark, sf0001, workdir):
+    from pyspark.sql import functions as F
+
+    trips = catalog.zoned_trips(spark, sf0001)
+
+    def jobs_for(days: int) -> int:
+        # The same trips, made up to have arrived on so many days.
+        spread = trips.withColumn("received_at", F.timestamp_add("DAY", F.pmod("trip_id", F.lit(days)).cast("int"), F.lit("2024-01-01 08:00:00").cast("timestamp_ntz")))
+        target, log = os.path.join(workdir, f"target-{days}"), os.path.join(workdir, f"log-{days}")
+        spark.sparkContext.setJobGroup(target, "merge")
+        assert len(incremental_merge(spark, spread.repartition(8), target, log)) == days
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(target))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert read_target(spark, target).count() == trips.select("trip_id").distinct().count()
+        assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(target, d))) == 1 for d in os.listdir(target) if d.startswith("batch="))
+        return jobs
+
+    assert jobs_for(60) <= jobs_for(12) + 1
