@@ -62,6 +62,10 @@ WATERMARK_DELAY = "2 hours"
 # How far arrival times may trail the newest arrival before an arrival day is final.
 ARRIVAL_WATERMARK_DELAY = "6 hours"
 
+# Rows of an arrival day in a micro-batch that go to one file, and the files of a day that has more.
+ROWS_PER_FILE = 250_000
+FILES_OF_BUSY_DAY = 8
+
 # Delivered rows as they are kept to find repeats.
 _DELIVERIES = StructType([*ZONED_TRIPS_SCHEMA.fields, StructField("arrival_day", StringType()), StructField(BATCH_COLUMN, LongType())])
 
@@ -251,10 +255,13 @@ def start_drop_repeated_deliveries(feed: DataFrame, out: str, checkpoint: str, e
 
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*ZONED_TRIP_COLUMNS, arrival_date_batches(batch).alias("arrival_day"))
-        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        days = dict(rows.groupBy("arrival_day").count().collect())
         held = read_if_present(batch.sparkSession, out, _DELIVERIES)
-        held = held.where(F.col("arrival_day").isin(days) & (F.col(BATCH_COLUMN) < batch_id)).drop(BATCH_COLUMN)
+        held = held.where(F.col("arrival_day").isin([*days]) & (F.col(BATCH_COLUMN) < batch_id)).drop(BATCH_COLUMN)
         new = rows.subtract(held).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        # A day is one file, or several if it has many rows.
+        busy = F.col("arrival_day").isin([day for day, n in days.items() if n > ROWS_PER_FILE])
+        new = new.repartition("arrival_day", F.when(busy, F.pmod(F.xxhash64("trip_id"), F.lit(FILES_OF_BUSY_DAY))))
         new = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         new.partitionBy("arrival_day", BATCH_COLUMN).parquet(out)
 

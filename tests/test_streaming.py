@@ -214,3 +214,13 @@ def test_windows_are_final_once_the_watermark_passes(spark, workdir):
     got = {(f"{r.window_start:%H:%M}", f"{r.window_end:%H:%M}", r.trips) for r in spark.read.parquet(out).collect()}
     # 10:02 came after its window was final.
     assert got == {("10:00", "10:15", 2), ("10:15", "10:30", 1), ("12:00", "12:15", 1), ("14:00", "14:15", 1)}
+
+
+def test_an_arrival_day_is_few_files(spark, sf0001, workdir):
+    trips = catalog.zoned_trips(spark, sf0001)
+    feed, out, ck = (os.path.join(workdir, n) for n in ("feed", "out", "ck"))
+    trips.repartition(8).write.parquet(feed)
+    _run(jobs.start_drop_repeated_deliveries(trip_feed(spark, feed), out, ck))
+    files = spark.read.parquet(out).select("arrival_day", "_metadata.file_path").distinct().groupBy("arrival_day").count()
+    assert files.agg(F.max("count")).first()[0] == 1
+    assert jobs.read_distinct_deliveries(spark, out).count() == trips.distinct().count()
