@@ -39,6 +39,9 @@ BATCH_COLUMN = "batch_id"
 # Micro-batches between two folds.
 FOLD_EVERY = 100
 
+# Parts of a running aggregate's state, at most. Every micro-batch writes all of them, changed or not.
+STATE_PARTITIONS = 8
+
 
 def parquet_feed(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
@@ -87,6 +90,22 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def start_aggregate(writer: DataStreamWriter, spark: SparkSession, path: str | None = None) -> StreamingQuery:
+    """Start a query whose state is one row per group, in ``STATE_PARTITIONS`` parts or the session's fewer.
+
+    A query takes the number from its session when it first starts and keeps it
+    with its checkpoint. The groups of a feed are few beside its rows, which are
+    counted per file before they are shuffled.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def start_batches(
     df: DataFrame, path: str, checkpoint: str, keys: list[str], every: str | None = None, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
@@ -99,13 +118,13 @@ def start_batches(
             fold(batch.sparkSession, path, keys, batch_id)
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
-    return triggered(writer, every).start()
+    return start_aggregate(triggered(writer, every), df.sparkSession)
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start ``df`` appending to a Parquet file sink at ``path`` (exactly once via its commit log)."""
     writer = df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return triggered(writer, every).start(path)
+    return start_aggregate(triggered(writer, every), df.sparkSession, path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import re
 from itertools import groupby
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from farelane import catalog
 from farelane.operators.versions import latest_versions
 from farelane.plans import zoned as zoned_plans
 from farelane.streaming import closed_hours, jobs
-from farelane.streaming.feeds import batch_writer, fold, read_latest, start_batches, trip_feed
+from farelane.streaming.feeds import STATE_PARTITIONS, batch_writer, fold, read_latest, start_batches, trip_feed
 from tests.compare import same_rows
 
 
@@ -53,6 +54,29 @@ def test_revenue_stream_matches_batch(spark, sf0001, workdir):
     assert same_rows(got, want) is None
 
 
+@pytest.fixture()
+def many_partitions(spark):
+    """A session whose shuffles have more partitions than a running aggregate needs."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    yield
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_running_aggregates_keep_few_state_partitions(spark, sf0001, workdir, many_partitions):
+    trips, zones = catalog.zoned_trips(spark, sf0001), catalog.zones(spark, sf0001)
+    feed = os.path.join(workdir, "feed")
+    _land(trips, feed, 1)
+    for name, start in (
+        ("pairs", lambda *to: jobs.start_zone_pair_flows(trip_feed(spark, feed), zones, *to)),
+        ("windows", lambda *to: jobs.start_windowed_pickups_with_watermark(trip_feed(spark, feed), *to)),
+    ):
+        query = start(os.path.join(workdir, name), os.path.join(workdir, f"{name}-ck"))
+        _run(query)
+        assert {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]} == {STATE_PARTITIONS}
+
+
 def test_replayed_batch_changes_nothing(spark, workdir):
     out = os.path.join(workdir, "t")
     write = batch_writer(out)
