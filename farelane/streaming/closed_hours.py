@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from farelane.sources.schemas import ZONED_TRIP_COLUMNS, ZONED_TRIPS_SCHEMA
-from farelane.streaming.feeds import BATCH_COLUMN, batch_writer, read_if_present, triggered
+from farelane.streaming.feeds import BATCH_COLUMN, batch_writer, read_if_present, start_aggregate, triggered
 
 HOURLY = "zone_id int, hour_start timestamp_ntz, pickups bigint"
 
@@ -63,7 +63,8 @@ def start_hourly_zone_pickups(
         counts.unpersist()
         rows.unpersist()
 
-    return triggered(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run), every).start()
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    return start_aggregate(triggered(writer, every), feed.sparkSession)
 
 
 def read_hourly_zone_pickups(spark: SparkSession, out: str) -> DataFrame:

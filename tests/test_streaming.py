@@ -229,6 +229,14 @@ def test_closed_hours_count_or_set_aside_every_row(spark, sf0001, workdir):
     assert all(got.get(k, 0) + late.get(k, 0) == n and got.get(k, 0) >= sure[k] for k, n in every.items())
 
 
+def test_open_hours_are_few_files(spark, sf0001, workdir, many_partitions):
+    trips = catalog.zoned_trips(spark, sf0001)
+    feed, out, ck = (os.path.join(workdir, n) for n in ("feed", "out", "ck"))
+    _land(trips, feed, 1)
+    _run(closed_hours.start_hourly_zone_pickups(trip_feed(spark, feed), out, ck))
+    assert 0 < len(spark.read.parquet(f"{out}/closed").inputFiles()) <= STATE_PARTITIONS
+
+
 def test_windows_are_final_once_the_watermark_passes(spark, workdir):
     feed, out, ck = (os.path.join(workdir, n) for n in ("feed", "out", "ck"))
     for hours in (["10:01", "10:14", "10:16"], ["14:00"], ["10:02", "12:10"], ["18:00"]):
