@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.operators import graph
 from farelane.operators.graph import bfs_hops, connected_components, pagerank
 
 EDGES = [(1, 2, 5), (2, 3, 1), (3, 1, 2), (2, 1, 1), (4, 5, 3), (5, 6, 1), (1, 4, 1)]
@@ -62,6 +63,14 @@ def test_grouped_pagerank_ranks_each_group_as_its_own_graph(spark):
             assert math.isclose(got[(group, x)], want[x], rel_tol=1e-9), (group, x)
 
 
+def test_ranks_of_groups_are_not_broadcast_in_every_iteration(spark, monkeypatch):
+    plans, reliable = [], graph._reliable
+    monkeypatch.setattr(graph, "_reliable", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or reliable(df))
+    v, e = _frames(spark)
+    pagerank(v.withColumn("g", F.lit("a")), e.withColumn("g", F.lit("a")), groups=["g"])
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_components_and_hops(spark):
     v, e = _frames(spark, [(1, 2, 1), (3, 2, 1), (5, 6, 1), (6, 5, 1)])
     comp = {r.id: r.component for r in connected_components(v, e).collect()}
