@@ -16,7 +16,7 @@ import os
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate, batched, chain, pairwise
 
@@ -56,25 +56,25 @@ def file_bytes(path: str) -> bytes:
         return file.read()
 
 
-class WordIds(dict):
-    """Token ids of texts, looked up word by word.
+class KnownWords(dict):
+    """What ``find`` says of words, looked up word by word for whole texts.
 
-    ``find`` gives the ids of new words, as bytes of int32. Common words are
-    encoded once per worker, and memory stays bounded.
+    Common words are worked on once per worker, and memory stays bounded.
     """
 
-    def __init__(self, word: re.Pattern | regex.Pattern, find: Callable[[list[str]], list[bytes]]):
+    def __init__(self, word: re.Pattern | regex.Pattern, find: Callable[[list[str]], list]):
         super().__init__()
         self.word, self.find = word, find
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str):
         return self.find([word])[0]
 
-    def of_texts(self, texts: list[str]) -> list[np.ndarray]:
+    def of_texts(self, texts: list[str]) -> Iterator[Iterable[Iterable]]:
+        """For every text, what is known of its words in order, in one run or, for a long text, several."""
         listed = [self.word.findall(text) if len(text) <= LISTED else None for text in texts]
         self.learn(set().union(*filter(None, listed)))
-        joined = (self._of_long(text) if words is None else b"".join(map(self.__getitem__, words)) for text, words in zip(texts, listed))
-        return [np.frombuffer(ids, np.int32) for ids in joined]
+        for text, words in zip(texts, listed):
+            yield self._of_long(text) if words is None else [map(self.__getitem__, words)]
 
     def learn(self, words: set[str]) -> None:
         if len(self) + len(words) > REMEMBERED:
@@ -84,12 +84,10 @@ class WordIds(dict):
         new = [word for word in words if word not in self and len(word) <= LONGEST_REMEMBERED]
         self.update(zip(new, self.find(new)))
 
-    def _of_long(self, text: str) -> bytes:
-        ids = bytearray()
+    def _of_long(self, text: str) -> Iterator[Iterable]:
         for words in batched((found[0] for found in self.word.finditer(text)), RUN):
             self.learn(set(words))
-            ids += b"".join(map(self.__getitem__, words))
-        return bytes(ids)
+            yield map(self.__getitem__, words)
 
 
 class BytePairCoder:
@@ -110,10 +108,11 @@ class BytePairCoder:
         self._pairs = np.array([pair for pair, _ in pairs] + [1 << 62])
         self._pair_ranks = np.array([rank for _, rank in pairs] + [0], np.int32)
         self._split = regex.compile(pattern)
-        self._words = WordIds(re.compile(WORD) if pattern == SPLIT_PATTERN else self._split, self._word_ids)
+        self._common = pattern == SPLIT_PATTERN
+        self._words = KnownWords(re.compile(WORD) if self._common else self._split, self.word_ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return self._words.of_texts(texts)
+        return [np.frombuffer(b"".join(map(b"".join, runs)), np.int32) for runs in self._words.of_texts(texts)]
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; none for a null."""
@@ -125,8 +124,9 @@ class BytePairCoder:
         ends = np.frombuffer(ends, np.int32)[np.concatenate([[0], np.cumsum(lengths)])] if len(tokens) else np.zeros(len(ids) + 1, np.int32)
         return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), joined])
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        pieces = [[piece.encode("utf-8", "surrogatepass") for piece in self._split.findall(word)] for word in words]
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words, as bytes of int32."""
+        pieces = [self._pieces(word) for word in words]
         ids, short = {}, defaultdict(list)
         for piece in set(chain.from_iterable(pieces)):
             if (whole := self.ranks.get(piece)) is not None:
@@ -140,6 +140,11 @@ class BytePairCoder:
                 ids.update(zip(some, self.merged_together(some, width)))
         return [b"".join(map(ids.__getitem__, parts)) for parts in pieces]
 
+    def _pieces(self, word: str) -> list[bytes]:
+        if self._common and word.isascii() and word.removeprefix(" ").isalpha():
+            return [word.encode()]  # letters after a space or none are one piece of the common pattern
+        return [piece.encode("utf-8", "surrogatepass") for piece in self._split.findall(word)]
+
     def merged(self, piece: bytes) -> list[int]:
         """Ids of one piece of any length that isn't a token itself."""
         rank = self.ranks.get

@@ -6,22 +6,27 @@ number share cut the two id lists into groups, the smallest parts of the text
 that both write with whole tokens. Inside a group, tokens whose bytes overlap
 are linked. Counted over a corpus, links tell which ids of one vocabulary stand
 for an id of the other, for example to carry embeddings or logits over.
+
+No token of either side goes on from a word into the space before the next, so
+a word's groups and links are the same in every text. They are found once for
+all new words of some texts, which are laid end to end for that, and joined.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.byte_bpe import BytePairCoder, WordIds, file_bytes, runs_of_texts, tokenizer_file
+from farelane.llm.byte_bpe import BytePairCoder, KnownWords, file_bytes, runs_of_texts, tokenizer_file
 from farelane.llm.storage import written
 from farelane.operators.lookup import BROADCAST_MAX_ROWS, checked_broadcast
 
@@ -58,8 +63,9 @@ def byte_level_coder(file: bytes) -> BytePairCoder:
 class PieceTokenizer:
     """Ids of a ``sentencepiece`` model with byte fallback, which puts a space before the text.
 
-    Texts are read word by word if no token goes on from a word into the next
-    space and the model doesn't change texts first; else they are read whole.
+    ``word`` matches the parts of a text that can be read one by one: words, if
+    no token goes on from a word into the next space and the model doesn't
+    change texts first; else the whole text.
     """
 
     def __init__(self, file: bytes):
@@ -71,16 +77,19 @@ class PieceTokenizer:
         self.tokens = pa.array(tokens, pa.binary())
         unchanged = all(b"".join(tokens[i] for i in self._model.encode(t[1:])) == t.encode() for t in CHANGEABLE)
         apart = unchanged and " ".encode() in tokens and not any(re.search(rb"[^ ] ", token) for token in tokens)
-        self._words = WordIds(re.compile(SPACED_WORD if apart else r"(?s).+"), self._word_ids)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of texts that begin with the space that the model puts there."""
-        return self._words.of_texts(texts)
+        self.word = re.compile(SPACED_WORD if apart else r"(?s).+")
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids, as bytes of int32, of words that begin with the space that the model puts there."""
         ids = self._model.encode([word[1:] for word in words], num_threads=1)
         space = [self._model.piece_to_id("▁")]
-        return [np.array(i or space, np.int32).tobytes() for i in ids]
+        return [array("i", i or space).tobytes() for i in ids]
+
+
+#: Numbers of tokens of either side, groups as text with a sign after each, and links as bytes of a * 2^32 + b.
+Aligned = tuple[int, int, str, bytes]
+#: Stands for what a tokenizer changes.
+CHANGED: Aligned = (0, 0, "", b"")
 
 
 class TokenAligner:
@@ -90,28 +99,55 @@ class TokenAligner:
         self._a, self._b = byte_level_coder(a_file), PieceTokenizer(b_file)
         n_ids = max(len(self._a.tokens), len(self._b.tokens))
         self._written = pa.array([f"{i}{sign}" for i in range(n_ids) for sign in ",|;"])
+        self._words = KnownWords(self._b.word, self._aligned_words)
 
     def aligned(self, texts: list[str | None]) -> Iterator[tuple[tuple[int, int, int, int], str, np.ndarray]]:
         """For every text its numbers of tokens, groups and links, its groups as text and its links as a * 2^32 + b."""
-        spaced = [" " + text if text else "" for text in texts]
-        for text, a_ids, b_ids in zip(spaced, self._a.encode(spaced), self._b.encode(spaced)):
-            (a_ends, a_bytes), (b_ends, b_bytes) = _spelled(self._a.tokens, a_ids), _spelled(self._b.tokens, b_ids)
-            if not text or not a_bytes == b_bytes == text.encode():
-                yield (0, 0, 0, 0), "", np.zeros(0, np.int64)
-                continue
-            a_cuts, b_cuts = shared_ends(a_ends, b_ends)
-            links = links_of(a_ids, b_ids, a_ends, b_ends)
-            yield (len(a_ids), len(b_ids), len(a_cuts), len(links)), self._groups(a_ids, b_ids, a_cuts, b_cuts), links
-
-    def _groups(self, a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
-        """The ids of each group in order, as ``a1,a2|b1;a3|b2,b3``."""
+        for runs in self._words.of_texts([" " + text if text else "" for text in texts]):
+            n_a, n_b, groups, links = _joined(map(_joined, runs))
+            yield (n_a, n_b, groups.count("|"), len(links) // 8), groups[:-1], np.frombuffer(links, np.int64)
+
+    def _aligned_words(self, words: list[str]) -> list[Aligned]:
+        return self._aligned_ids([word.encode() for word in words], self._a.word_ids(words), self._b.word_ids(words))
+
+    def _aligned_ids(self, words: list[bytes], a_words: list[bytes], b_words: list[bytes]) -> list[Aligned]:
+        """Groups and links of words, given their ids on either side; found for all of them as one text."""
+        if not words:
+            return []
+        a_ids, b_ids = (np.frombuffer(b"".join(ids), np.int32) for ids in (a_words, b_words))
+        a_stops, b_stops = (np.cumsum([len(ids) // 4 for ids in side]) for side in (a_words, b_words))
+        (a_ends, a_bytes), (b_ends, b_bytes) = _spelled(self._a.tokens, a_ids), _spelled(self._b.tokens, b_ids)
+        if not a_bytes == b_bytes == b"".join(words):
+            a_spelled, b_spelled = _cut(a_bytes, a_ends[a_stops - 1]), _cut(b_bytes, b_ends[b_stops - 1])
+            same = [a == b == word for a, b, word in zip(a_spelled, b_spelled, words)]
+            rest = iter(self._aligned_ids(*(list(compress(side, same)) for side in (words, a_words, b_words))))
+            return [next(rest) if kept else CHANGED for kept in same]
+        groups_ends, groups = self._groups(a_ids, b_ids, *shared_ends(a_ends, b_ends))
+        link_ends, links = links_of(a_ids, b_ids, a_ends, b_ends)
+        groups = _cut(groups, groups_ends[a_stops + b_stops - 1])
+        links = _cut(links.tobytes(), 8 * np.searchsorted(link_ends, a_ends[a_stops - 1], "right"))
+        return [*zip(np.diff(a_stops, prepend=0).tolist(), np.diff(b_stops, prepend=0).tolist(), groups, links)]
+
+    def _groups(self, a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, str]:
+        """Where each id ends in the text that lists the ids of each group in order, and the text: ``a1,a2|b1;a3|b2,b3;``."""
         a_signs, b_signs = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
         a_signs[a_cuts - 1], b_signs[b_cuts - 1] = 1, 2
         a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
         order = np.empty(len(a_ids) + len(b_ids), np.int64)
         order[np.arange(len(a_ids)) + np.repeat(b_cuts - b_sizes, a_sizes)] = a_ids * 3 + a_signs
         order[np.arange(len(b_ids)) + np.repeat(a_cuts, b_sizes)] = b_ids * 3 + b_signs
-        return _spelled(self._written, order)[1][:-1].decode()
+        ends, groups = _spelled(self._written, order)
+        return ends, groups.decode()
+
+
+def _joined(parts: Iterable[Aligned]) -> Aligned:
+    """Neighbouring parts of a text as one; a changed part stands for all."""
+    n_a, n_b, groups, links = [*zip(*parts)] or [()] * 4
+    return CHANGED if "" in groups else (sum(n_a), sum(n_b), "".join(groups), b"".join(links))
+
+
+def _cut(joined: str | bytes, stops: np.ndarray) -> list:
+    return [joined[start:stop] for start, stop in pairwise([0, *stops.tolist()])]
 
 
 def _spelled(tokens: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -127,16 +163,16 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.
     """How many tokens of either side end with each group."""
     a_at = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
     b_at = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
-    shared = sorted(a_at.keys() & b_at.keys())
+    shared = [end for end in a_at if end in b_at]
     return tuple(np.fromiter(map(at.__getitem__, shared), np.int64, len(shared)) for at in (a_at, b_at))
 
 
-def links_of(a_ids: np.ndarray, b_ids: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
-    """The links inside all groups: one for each end of either side, between the two tokens that hold the byte before it."""
+def links_of(a_ids: np.ndarray, b_ids: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ends of either side, and the link at each: between the two tokens that hold the byte before it."""
     ends = np.sort(np.concatenate([a_ends, b_ends]))
     ends = ends[np.diff(ends, append=-1) != 0]
     a, b = a_ids[np.searchsorted(a_ends, ends)], b_ids[np.searchsorted(b_ends, ends)]
-    return a.astype(np.int64) << 32 | b
+    return ends, a.astype(np.int64) << 32 | b
 
 
 @lru_cache(maxsize=2)

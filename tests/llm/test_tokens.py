@@ -123,3 +123,15 @@ def test_alignment_equals_brute_force(spark, most_sent):
     assert any(a and b for a, b, *_ in parts) and not all(a for a, *_ in parts[2:])
     empty = token_links.with_support(token_links.aligned(docs.where(F.lit(False))), most_sent)
     assert empty.count() == 0
+
+
+def test_a_word_is_aligned_once_however_many_texts_hold_it(monkeypatch):
+    files = [byte_bpe.file_bytes(byte_bpe.tokenizer_file(name)) for name in (token_links.BYTE_LEVEL_FILE, token_links.PIECE_FILE)]
+    both = token_links.TokenAligner(*files)
+    seen, shared_ends = [], token_links.shared_ends
+    monkeypatch.setattr(token_links, "shared_ends", lambda a, b: seen.append(len(a)) or shared_ends(a, b))
+    first, *others = both.aligned(["tokenization of made-up words"] * 50)
+    assert sum(seen) == first[0][0] and all(other[:2] == first[:2] for other in others)
+    # The second word is made up to be changed by one tokenizer: its text has no tokens, others keep theirs.
+    changed, kept = both.aligned(["words ▁ of", "words of"])
+    assert changed[:2] == ((0, 0, 0, 0), "") and kept[0][0] == 2
