@@ -72,6 +72,7 @@ def test_running_aggregates_keep_few_state_partitions(spark, sf0001, workdir, ma
         ("pairs", lambda *to: jobs.start_zone_pair_flows(trip_feed(spark, feed), zones, *to)),
         ("windows", lambda *to: jobs.start_windowed_pickups_with_watermark(trip_feed(spark, feed), *to)),
         ("late days", lambda *to: jobs.start_late_rows_per_day_with_watermark(trip_feed(spark, feed), *to)),
+        ("revenue", lambda *to: jobs.start_revenue_by_borough(trip_feed(spark, feed), zones, *to)),
     ):
         query = start(os.path.join(workdir, name), os.path.join(workdir, f"{name}-ck"))
         _run(query)
