@@ -15,7 +15,7 @@ from farelane import catalog
 from farelane.operators.versions import latest_versions
 from farelane.plans import zoned as zoned_plans
 from farelane.streaming import closed_hours, jobs
-from farelane.streaming.feeds import STATE_PARTITIONS, batch_writer, fold, read_latest, start_batches, trip_feed
+from farelane.streaming.feeds import STATE_PARTITIONS, batch_writer, fold, line_feed, read_latest, start_batches, trip_feed
 from tests.compare import same_rows
 
 
@@ -66,13 +66,15 @@ def many_partitions(spark):
 
 def test_running_aggregates_keep_few_state_partitions(spark, sf0001, workdir, many_partitions):
     trips, zones = catalog.zoned_trips(spark, sf0001), catalog.zones(spark, sf0001)
-    feed = os.path.join(workdir, "feed")
+    feed, lines = os.path.join(workdir, "feed"), os.path.join(workdir, "lines")
     _land(trips, feed, 1)
+    catalog.trip_lines(spark, sf0001).coalesce(1).write.parquet(lines)
     for name, start in (
         ("pairs", lambda *to: jobs.start_zone_pair_flows(trip_feed(spark, feed), zones, *to)),
         ("windows", lambda *to: jobs.start_windowed_pickups_with_watermark(trip_feed(spark, feed), *to)),
         ("late days", lambda *to: jobs.start_late_rows_per_day_with_watermark(trip_feed(spark, feed), *to)),
         ("revenue", lambda *to: jobs.start_revenue_by_borough(trip_feed(spark, feed), zones, *to)),
+        ("centroid", lambda *to: jobs.start_hourly_centroid_from_lines(line_feed(spark, lines), None, *to)),
     ):
         query = start(os.path.join(workdir, name), os.path.join(workdir, f"{name}-ck"))
         _run(query)
